@@ -24,11 +24,11 @@ ranked AS (
   SELECT *, row_number() OVER (PARTITION BY station_id, ts ORDER BY received_at DESC) AS rn FROM weather_obs
 ), kept AS (
   SELECT station_id, site, ts,
-    CASE WHEN isnan(wind_speed) OR wind_speed < 0 OR wind_speed > 75 THEN NULL ELSE wind_speed END AS wind_speed,
-    CASE WHEN isnan(wind_direction) OR wind_direction < 0 OR wind_direction > 360 THEN NULL ELSE wind_direction END AS wind_direction,
-    CASE WHEN isnan(pressure) OR pressure < 870 OR pressure > 1085 THEN NULL ELSE pressure END AS pressure,
-    CASE WHEN isnan(temperature) OR temperature < -60 OR temperature > 60 THEN NULL ELSE temperature END AS temperature,
-    CASE WHEN isnan(humidity) OR humidity < 0 OR humidity > 100 THEN NULL ELSE humidity END AS humidity
+    CASE WHEN NOT isfinite(wind_speed) OR wind_speed < 0 OR wind_speed > 75 THEN NULL ELSE wind_speed END AS wind_speed,
+    CASE WHEN NOT isfinite(wind_direction) OR wind_direction < 0 OR wind_direction > 360 THEN NULL ELSE wind_direction END AS wind_direction,
+    CASE WHEN NOT isfinite(pressure) OR pressure < 870 OR pressure > 1085 THEN NULL ELSE pressure END AS pressure,
+    CASE WHEN NOT isfinite(temperature) OR temperature < -60 OR temperature > 60 THEN NULL ELSE temperature END AS temperature,
+    CASE WHEN NOT isfinite(humidity) OR humidity < 0 OR humidity > 100 THEN NULL ELSE humidity END AS humidity
   FROM ranked WHERE rn = 1
 ), bounds AS (
   SELECT station_id, min(site) AS site, min(ts) AS f, max(ts) AS l FROM kept GROUP BY station_id
@@ -79,7 +79,7 @@ SELECT station_id, timezone('UTC', max(ts)) AS last_ts,
        epoch(TIMESTAMPTZ '2024-04-08 00:00:00+00' - max(ts)) / 3600.0 AS age_hours,
        epoch(TIMESTAMPTZ '2024-04-08 00:00:00+00' - max(ts)) / 3600.0 > 3 AS stale
 FROM weather_obs
-WHERE wind_speed IS NOT NULL AND NOT isnan(wind_speed) AND ts <= TIMESTAMPTZ '2024-04-08 00:00:00+00'
+WHERE wind_speed IS NOT NULL AND wind_speed::VARCHAR NOT LIKE '%nan%' AND ts <= TIMESTAMPTZ '2024-04-08 00:00:00+00'
 GROUP BY station_id"""
 
 RECENT_HISTORY_STATS_SQL = "WITH" + GRID_CTE + """, latest_hour AS (SELECT max(ts) AS a FROM grid),
