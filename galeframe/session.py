@@ -31,6 +31,8 @@ def build_session(master: str = "local[*]", app: str = "galeframe", shuffle_part
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", "8g")
+        .config("spark.sql.parquet.enableNestedColumnVectorizedReader", "false")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
