@@ -21,7 +21,9 @@ from galeframe.sources.tables import read_table
 # DuckDB statement of the cleaned grid, shared by the statements below.
 GRID_CTE = """
 ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY station_id, ts ORDER BY received_at DESC) AS rn FROM weather_obs
+  SELECT *, row_number() OVER (PARTITION BY station_id, ts ORDER BY received_at DESC, source DESC, wind_speed DESC NULLS LAST,
+    wind_direction DESC NULLS LAST, pressure DESC NULLS LAST, temperature DESC NULLS LAST, humidity DESC NULLS LAST) AS rn
+  FROM weather_obs
 ), kept AS (
   SELECT station_id, site, ts,
     CASE WHEN NOT isfinite(wind_speed) OR wind_speed < 0 OR wind_speed > 75 THEN NULL ELSE wind_speed END AS wind_speed,

@@ -44,9 +44,11 @@ def validated(name: str) -> Column:
 def latest_deliveries(raw: DataFrame) -> DataFrame:
     """One row per (station_id, ts): the delivery with the latest received_at, measures unvalidated."""
     payload = F.struct(*[F.col(c) for c in ["site", *MEASURES, "received_at"]])
+    # Deliveries sharing the latest received_at should be copies; if not, the order is still deterministic.
+    order = F.struct(*[F.col(c) for c in ["received_at", "source", *MEASURES]])
     return (
         raw.groupBy("station_id", "ts")
-        .agg(F.max_by(payload, F.col("received_at")).alias("r"))
+        .agg(F.max_by(payload, order).alias("r"))
         .select("station_id", "ts", "r.*")
     )
 
