@@ -31,7 +31,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS")))
+    if not fs.exists(hpath):
+        return False
+    return any(not st.getPath().getName().startswith(".") for st in fs.listStatus(hpath))
 
 
 def upsert_table(spark: SparkSession, rows: DataFrame, path: str, key: list[str]) -> DataFrame:
@@ -107,3 +109,26 @@ def write_forecast_store(spark: SparkSession, data_dir: str, graded: DataFrame,
     upsert_table(spark, prediction_rows(runs, accepted), output_dir(spark, data_dir, "store_predictions"), ["id"])
     upsert_table(spark, alert_rows(graded, accepted), output_dir(spark, data_dir, "store_alerts"), ["id"])
     return stored
+
+
+def upsert_partitions(spark: SparkSession, rows: DataFrame, path: str, part_col: str, reduce) -> None:
+    """Merge ``rows`` into the table at ``path``, rewriting only the partitions they touch.
+
+    ``reduce`` turns the union of old and new rows of those partitions into
+    the rows to keep (for example the latest delivery per key); it must be
+    idempotent, so replaying a batch leaves the table unchanged.  Partitions
+    are replaced with dynamic overwrite after a checkpoint cuts the lineage
+    from the files being replaced.
+    """
+    checkpoint_dir(spark)
+    touched = [r[0] for r in rows.select(part_col).distinct().collect()]
+    if not touched:
+        return
+    if _exists(spark, path):
+        old = spark.read.parquet(path).filter(F.col(part_col).isin(touched))
+        merged = reduce(old.unionByName(rows.select(*old.columns)))
+    else:
+        merged = reduce(rows)
+    merged = merged.checkpoint(eager=True)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(part_col).parquet(path))
