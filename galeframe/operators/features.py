@@ -1,12 +1,18 @@
 """Feature families computed per station along the hourly grid.
 
-All families share one window specification (station, ts), so Spark plans a
-single shuffle by station and a single sort for any mix of them; each family
-only adds window operators with different frames.  Frames count rows, and the
-hourly grid makes rows equal hours.  The one cross-station feature,
-``pressure_gradient``, is an aggregate by hour joined back: its build side has
-one row per hour of the span, and it is broadcast only when the runtime size
-check of adaptive execution allows.
+All families share one window specification, rows of one station's time
+block in time order, so Spark plans a single shuffle and a single sort for
+any mix of them; each family only adds window operators with different
+frames.  Frames count rows, and the hourly grid makes rows equal hours, so
+every frame reaches at most ``LOOKBACK_ROWS`` hours back and a halo of that
+many hours from the previous block completes it (see ``blocks``).  A long
+station series therefore spreads over many tasks.
+
+Station-wide inputs (the lower pressure quartile, the first known value for
+gap filling) are aggregated or carried per block and joined back.  The one
+cross-station feature, ``pressure_gradient``, is an aggregate by hour joined
+back: its build side has one row per hour of the span, and it is broadcast
+only when the runtime size check of adaptive execution allows.
 """
 
 from __future__ import annotations
@@ -15,18 +21,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from galeframe.functions.scalar import cyclical_time, fourier_columns, wind_components
+from galeframe.operators import blocks as B
 
 KEY = "station_id"
 
 
 def _w():
-    """Rows of one station in time order."""
-    return Window.partitionBy(KEY).orderBy("ts")
-
-
-def _whole():
-    """All rows of one station; evaluated once per station."""
-    return Window.partitionBy(KEY).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    """Rows of one station's time block (with its halo) in time order."""
+    return B.block_window(KEY)
 
 
 CORE_FEATURES = [
@@ -52,6 +54,10 @@ REGIME_BOUNDS = [("regime_calm", None, 3.0), ("regime_light", 3.0, 6.0), ("regim
 RICHARDSON_CLIP = 10.0
 RICHARDSON_ZERO_DV = 0.01
 
+# The farthest any frame or lag reaches back, in rows (= hours on the grid).
+LOOKBACK_ROWS = max(max(LAGS), 2 * max(DERIVATIVE_WINDOWS), max(ROLLING_WINDOWS) - 1, 3)
+LOW_PRESSURE_QUANTILE = 0.25
+
 
 def frame(rows: int):
     return _w().rowsBetween(-(rows - 1), Window.currentRow)
@@ -77,8 +83,8 @@ def core_features(series: DataFrame) -> DataFrame:
     plag3 = F.lag(p, 3).over(_w())
     comps = wind_components("wind_speed", "wind_direction")
     cyc = cyclical_time("ts")
-    local = series.select(
-        KEY, "ts", "wind_speed",
+    local = B.with_halo(series, behind=LOOKBACK_ROWS).select(
+        KEY, "ts", B.OWN, B.BLOCK, "wind_speed",
         comps["wind_u"].alias("wind_u"), comps["wind_v"].alias("wind_v"),
         "pressure", "temperature", "humidity",
         *[cyc[k].alias(k) for k in ("hour_sin", "hour_cos", "month_sin", "month_cos")],
@@ -88,6 +94,7 @@ def core_features(series: DataFrame) -> DataFrame:
         F.when(lag3.isNull() & v.isNotNull(), F.lit(0.0)).otherwise(v - lag3).alias("wind_accel_3h"),
         F.when(plag3.isNull() & p.isNotNull(), F.lit(0.0)).otherwise(p - plag3).alias("pressure_tendency_3h"),
     )
+    local = B.own_rows(local)
     spread = pressure_by_hour(series).select("ts", F.col("spread").alias("pressure_gradient"))
     return local.join(spread, "ts", "left").select(KEY, "ts", *CORE_FEATURES)
 
@@ -158,9 +165,19 @@ def stability_columns() -> list[Column]:
     ]
 
 
+def station_low_pressure(series: DataFrame) -> DataFrame:
+    """Per station, the lower quartile of pressure over all its hours (``_p25``).
+
+    An aggregate, not a whole-station window: partial aggregation merges
+    value counts, so the station's rows are never sorted in one task.
+    """
+    return series.groupBy(KEY).agg(F.percentile("pressure", LOW_PRESSURE_QUANTILE).alias("_p25"))
+
+
 def extreme_flag_columns() -> list[Column]:
+    """Needs ``_p25`` from ``station_low_pressure`` joined onto the rows."""
     v, p = F.col("wind_speed"), F.col("pressure")
-    p25 = F.percentile(p, 0.25).over(_whole())
+    p25 = F.col("_p25")
     step = F.abs(v - F.lag(v, 1).over(_w()))
     return [
         _flag(v > HIGH_WIND).alias("is_high_wind"),
@@ -218,7 +235,12 @@ def with_families(series: DataFrame, *, derivatives=False, rolling=False, quanti
         cols += interaction_columns()
     if fourier:
         cols += fourier_term_columns()
-    staged = series.select(KEY, "ts", *cols, *q_stage)
+    if not (derivatives or rolling or quantiles or lags or stability or flags):
+        return series.select(KEY, "ts", *cols)
+    source = B.with_halo(series, behind=LOOKBACK_ROWS)
+    if flags:
+        source = source.join(station_low_pressure(series), KEY, "left")
+    staged = B.own_rows(source.select(KEY, "ts", B.OWN, B.BLOCK, *cols, *q_stage))
     if not quantiles:
         return staged
     keep = [c for c in staged.columns if not c.startswith("_q_")]
@@ -226,17 +248,36 @@ def with_families(series: DataFrame, *, derivatives=False, rolling=False, quanti
 
 
 def fill_forward_backward_zero(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Each NULL takes the station's latest earlier value, else its earliest later value, else 0."""
+    """Each NULL takes the station's latest earlier value, else its earliest later value, else 0.
+
+    A NULL left after the forward fill has no earlier value at all, so its
+    earliest later value is the station's first known value.  Both are found
+    per time block: inside the block by a running window, across blocks from
+    a table with one row per station and block (newest and oldest known value
+    of each column), so no task holds a whole station.
+    """
+    staged = B.with_block(df)
+    per_block = staged.groupBy(KEY, B.BLOCK).agg(
+        *[B.newest_known(c).alias(f"_new_{c}") for c in columns],
+        *[B.oldest_known(c).alias(f"_old_{c}") for c in columns],
+    )
+    whole = Window.partitionBy(KEY).orderBy(B.BLOCK).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier = Window.partitionBy(KEY).orderBy(B.BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_block.select(
+        KEY, B.BLOCK,
+        *[F.last(f"_new_{c}", ignorenulls=True).over(earlier).alias(f"_prev_{c}") for c in columns],
+        *[F.first(f"_old_{c}", ignorenulls=True).over(whole).alias(f"_first_{c}") for c in columns],
+    )
     running = _w().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     others = [c for c in df.columns if c not in columns]
     filled = [
         F.coalesce(
             F.col(c), F.last(F.col(c), ignorenulls=True).over(running),
-            F.first(F.col(c), ignorenulls=True).over(_whole()), F.lit(0.0),
+            F.col(f"_prev_{c}"), F.col(f"_first_{c}"), F.lit(0.0),
         ).alias(c)
         for c in columns
     ]
-    return df.select(*others, *filled)
+    return staged.join(carried, [KEY, B.BLOCK], "left").select(*others, *filled)
 
 
 def extended_features(series: DataFrame) -> DataFrame:

@@ -1,9 +1,13 @@
 """Linear gap filling along each station's hourly grid.
 
-Each measure is filled from the nearest known value on either side.  Both
-neighbours come from one ascending window: the previous known point from a
-running ``last(ignorenulls)`` and the next one from ``lead ... IGNORE NULLS``,
-so the whole fill costs one shuffle by station and one sort.
+Each measure is filled from the nearest known value on either side.  Rows
+are split into time blocks (see ``blocks``); inside a block the previous
+known point comes from a running ``last(ignorenulls)`` and the next one from
+``lead ... IGNORE NULLS`` over one ascending window.  A gap that crosses a
+block edge takes its outer point from a table with one row per station and
+block (newest and oldest known point of each block), carried across blocks.
+So one shuffle and one sort fill all measures, and a long station series
+never sits in one task.
 """
 
 from __future__ import annotations
@@ -11,8 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from galeframe.operators import blocks as B
 from galeframe.sources.observations import MEASURES
 
+
 def _hour_index(ts: str = "ts"):
     return (F.unix_seconds(F.col(ts)) / F.lit(3600)).cast("double")
 
@@ -24,21 +30,35 @@ def interpolate_measures(grid: DataFrame, measures=MEASURES, key: str = "station
     A station without any value of a measure keeps NULL for it.  Wind
     direction is interpolated as a plain number.
     """
-    w = Window.partitionBy(key).orderBy("ts")
+    w = B.block_window(key)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    pos = _hour_index()
     out = [F.col(c) for c in grid.columns if c not in measures]
-    staged = grid.withColumn("_pos", pos)
+    staged = B.with_block(grid).withColumn("_pos", _hour_index())
     for m in measures:
-        point = F.when(F.col(m).isNotNull(), F.struct(F.col("_pos").alias("p"), F.col(m).alias("v")))
-        staged = staged.withColumn(f"_prev_{m}", F.last(point, ignorenulls=True).over(running))
         staged = staged.withColumn(
-            f"_next_{m}",
-            F.expr(f"lead(CASE WHEN {m} IS NOT NULL THEN named_struct('p', _pos, 'v', {m}) END, 1) IGNORE NULLS").over(w),
-        )
+            f"_pt_{m}", F.when(F.col(m).isNotNull(), F.struct(F.col("_pos").alias("p"), F.col(m).alias("v"))))
+    per_block = staged.groupBy(key, B.BLOCK).agg(
+        *[B.newest_known(f"_pt_{m}").alias(f"_new_{m}") for m in measures],
+        *[B.oldest_known(f"_pt_{m}").alias(f"_old_{m}") for m in measures],
+    )
+    across = Window.partitionBy(key).orderBy(B.BLOCK)
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    later = across.rowsBetween(1, Window.unboundedFollowing)
+    carried = per_block.select(
+        key, B.BLOCK,
+        *[F.last(f"_new_{m}", ignorenulls=True).over(earlier).alias(f"_in_prev_{m}") for m in measures],
+        *[F.first(f"_old_{m}", ignorenulls=True).over(later).alias(f"_in_next_{m}") for m in measures],
+    )
+    inside = staged.select(
+        "*",
+        *[F.last(f"_pt_{m}", ignorenulls=True).over(running).alias(f"_prev_{m}") for m in measures],
+        *[F.expr(f"lead(_pt_{m}, 1) IGNORE NULLS").over(w).alias(f"_next_{m}") for m in measures],
+    )
+    joined = inside.join(carried, [key, B.BLOCK], "left")
     filled = []
     for m in measures:
-        prev, nxt = F.col(f"_prev_{m}"), F.col(f"_next_{m}")
+        prev = F.coalesce(F.col(f"_prev_{m}"), F.col(f"_in_prev_{m}"))
+        nxt = F.coalesce(F.col(f"_next_{m}"), F.col(f"_in_next_{m}"))
         between = prev["v"] + (nxt["v"] - prev["v"]) * (F.col("_pos") - prev["p"]) / (nxt["p"] - prev["p"])
         filled.append(
             F.when(F.col(m).isNotNull(), F.col(m))
@@ -47,4 +67,4 @@ def interpolate_measures(grid: DataFrame, measures=MEASURES, key: str = "station
             .otherwise(nxt["v"])
             .alias(m)
         )
-    return staged.select(*out, *filled).select(*grid.columns)
+    return joined.select(*out, *filled).select(*grid.columns)
