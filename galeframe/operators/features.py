@@ -214,15 +214,88 @@ def fourier_term_columns() -> list[Column]:
     return [c.alias(name) for name, c in fourier_columns("ts").items()]
 
 
+def _rolling_of_block(passthrough: list[str], order: list[str], cols=FAMILY_COLUMNS, windows=ROLLING_WINDOWS,
+                      rolling=True, quantiles=True):
+    """Arrow function: rolling statistics and quartiles of one (station, block) group with its halo.
+
+    Rows are sorted by time; each trailing frame is a NumPy sliding view over
+    the group (frames at the start of a station's first block are shorter,
+    as in a row frame).  NULLs are skipped; a frame without values gives NULL,
+    and the sample std needs two values.  Only the block's own rows are
+    returned, with the ``passthrough`` columns unchanged, columns as in ``order``.
+    """
+    import numpy as np
+    import pyarrow as pa
+    from numpy.lib.stride_tricks import sliding_window_view
+
+    def _ranked_quantile(ordered, n, q):
+        """Linear between the two nearest ranks of each row's values (sorted, NaN last)."""
+        pos = (np.maximum(n, 1) - 1) * q
+        lo, hi = np.floor(pos).astype(int), np.ceil(pos).astype(int)
+        a = np.take_along_axis(ordered, lo[:, None], axis=1)[:, 0]
+        b = np.take_along_axis(ordered, hi[:, None], axis=1)[:, 0]
+        v = np.where(lo == hi, a, (hi - pos) * a + (pos - lo) * b)
+        return np.where(n > 0, v, np.nan)
+
+    def nullable(values):
+        return pa.array(values, mask=np.isnan(values))
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("ts")
+        own = np.flatnonzero(table.column(B.OWN).to_numpy(zero_copy_only=False).astype(bool))
+        take = pa.array(own, pa.int64())
+        out = {c: table.column(c).take(take) for c in [KEY, "ts", *passthrough]}
+        for c in cols:
+            x = table.column(_rolling_input(c)).to_numpy(zero_copy_only=False).astype(float)
+            for w in windows:
+                win = sliding_window_view(np.concatenate([np.full(w - 1, np.nan), x]), w)[own]
+                valid = ~np.isnan(win)
+                n = valid.sum(axis=1)
+                with np.errstate(invalid="ignore", divide="ignore"):
+                    mean = np.where(valid, win, 0.0).sum(axis=1) / n
+                    if rolling:
+                        dev = np.where(valid, win - mean[:, None], 0.0)
+                        std = np.where(n > 1, np.sqrt((dev * dev).sum(axis=1) / (n - 1)), np.nan)
+                        hi = np.where(n > 0, np.where(valid, win, -np.inf).max(axis=1), np.nan)
+                        lo = np.where(n > 0, np.where(valid, win, np.inf).min(axis=1), np.nan)
+                        for stat, v in (("mean", mean), ("std", std), ("min", lo), ("max", hi), ("range", hi - lo)):
+                            out[f"{c}_{stat}_{w}h"] = nullable(v)
+                    if quantiles:
+                        ordered = np.sort(win, axis=1)
+                        q25, q75 = _ranked_quantile(ordered, n, 0.25), _ranked_quantile(ordered, n, 0.75)
+                        out[f"{c}_q25_{w}h"] = nullable(q25)
+                        out[f"{c}_q75_{w}h"] = nullable(q75)
+                        out[f"{c}_iqr_{w}h"] = nullable(q75 - q25)
+        return pa.table({name: out[name] for name in order})
+
+    return run
+
+
+def _rolling_input(c: str) -> str:
+    return f"_in_{c}"
+
+
+def _rolling_names(cols=FAMILY_COLUMNS, windows=ROLLING_WINDOWS, rolling=True, quantiles=True):
+    stats, quarts = [], []
+    for c in cols:
+        for w in windows:
+            stats += [f"{c}_{s}_{w}h" for s in ROLLING_STATS]
+            quarts += [f"{c}_q25_{w}h", f"{c}_q75_{w}h", f"{c}_iqr_{w}h"]
+    return (stats if rolling else []), (quarts if quantiles else [])
+
+
 def with_families(series: DataFrame, *, derivatives=False, rolling=False, quantiles=False, lags=False,
                   stability=False, flags=False, regimes=False, interactions=False, fourier=False) -> DataFrame:
-    """Select the key plus the chosen feature families in one pass over the station window."""
+    """Select the key plus the chosen feature families in one pass over the station blocks.
+
+    Window families are one select over the haloed blocks.  Rolling
+    statistics and quartiles, dozens of sliding frames that Spark would
+    recompute row by row, are then computed per (station, block) group by a
+    grouped Arrow function on the same partitioning, so no extra shuffle.
+    """
     cols: list[Column] = []
     if derivatives:
         cols += derivative_columns()
-    if rolling:
-        cols += rolling_stat_columns()
-    q_stage, q_final = rolling_quantile_columns() if quantiles else ([], [])
     if lags:
         cols += lag_columns()
     if stability:
@@ -240,11 +313,26 @@ def with_families(series: DataFrame, *, derivatives=False, rolling=False, quanti
     source = B.with_halo(series, behind=LOOKBACK_ROWS)
     if flags:
         source = source.join(station_low_pressure(series), KEY, "left")
-    staged = B.own_rows(source.select(KEY, "ts", B.OWN, B.BLOCK, *cols, *q_stage))
-    if not quantiles:
-        return staged
-    keep = [c for c in staged.columns if not c.startswith("_q_")]
-    return staged.select(*keep, *q_final)
+    if not (rolling or quantiles):
+        return B.own_rows(source.select(KEY, "ts", B.OWN, B.BLOCK, *cols))
+    inputs = [F.col(c).cast("double").alias(_rolling_input(c)) for c in FAMILY_COLUMNS]
+    staged = source.select(KEY, "ts", B.OWN, B.BLOCK, *cols, *inputs)
+    passthrough = [c for c in staged.columns if c not in (KEY, "ts", B.OWN, B.BLOCK)
+                   and not c.startswith("_in_")]
+    stat_names, quart_names = _rolling_names(rolling=rolling, quantiles=quantiles)
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in staged.schema.fields
+              if f.name in [KEY, "ts", *passthrough]]
+    schema = ", ".join(fields + [f"`{n}` double" for n in stat_names + quart_names])
+    order = [KEY, "ts", *passthrough, *stat_names, *quart_names]
+    fn = _rolling_of_block(passthrough, order, rolling=rolling, quantiles=quantiles)
+    out = staged.groupBy(KEY, B.BLOCK).applyInArrow(fn, schema)
+    before = [c for c in passthrough if c in _derivative_names()]
+    after = [c for c in passthrough if c not in before]
+    return out.select(KEY, "ts", *before, *stat_names, *after, *quart_names)
+
+
+def _derivative_names(cols=FAMILY_COLUMNS, windows=DERIVATIVE_WINDOWS):
+    return {f"{c}_{kind}_{w}h" for c in cols for w in windows for kind in ("change", "accel", "pct_change")}
 
 
 def fill_forward_backward_zero(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from galeframe.operators import power as PW
 from galeframe.operators import runs as R
-from galeframe.plans.common import grid, issued_rows, stations
+from galeframe.plans.common import grid, hours, issued_rows, stations
 from galeframe.plans.observations import GRID_CTE, recent_history_stats_of
 from galeframe.session import output_dir
 
@@ -145,6 +145,17 @@ FROM runs r JOIN grid g ON r.station_id = g.station_id AND timezone('UTC', r.val
 WHERE r.wind_speed_ms IS NOT NULL AND g.wind_speed IS NOT NULL
 GROUP BY g.site, r.hour_ahead"""
 
+# DuckDB: forecast and 24-hour persistence errors on the cells where both and the truth exist.
+FORECAST_SKILL_BY_SITE_SQL = "WITH" + GRID_CTE + "," + RUNS_CTE + """
+SELECT g.site, r.hour_ahead, count(*) AS n,
+  avg(abs(r.wind_speed_ms - g.wind_speed)) AS mae_forecast,
+  avg(abs(p.wind_speed - g.wind_speed)) AS mae_persistence,
+  1 - avg(abs(r.wind_speed_ms - g.wind_speed)) / nullif(avg(abs(p.wind_speed - g.wind_speed)), 0) AS skill
+FROM runs r JOIN grid g ON r.station_id = g.station_id AND timezone('UTC', r.valid_at) = g.ts
+JOIN grid p ON p.station_id = g.station_id AND p.ts = g.ts - INTERVAL 24 HOUR
+WHERE r.wind_speed_ms IS NOT NULL AND g.wind_speed IS NOT NULL AND p.wind_speed IS NOT NULL
+GROUP BY g.site, r.hour_ahead"""
+
 POWER_SENSITIVITY_SQL = """
 WITH g AS (
   SELECT station_id, i, i * 25.0 / 99 AS speed, cut_in_ms, rated_ms, cut_out_ms, rated_power_mw
@@ -315,6 +326,30 @@ def issued_forecast_verification(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def forecast_skill_by_site(spark: SparkSession, data_dir: str, reference_hours: int = 24) -> DataFrame:
+    """Skill of issued forecasts against persistence, by site and lead.
+
+    Persistence predicts the wind observed ``reference_hours`` before the
+    valid hour.  Only cells with a forecast, an observed truth and an
+    observed persistence value count, so both errors are over the same cells.
+    skill = 1 - MAE(forecast) / MAE(persistence); NULL when persistence is
+    exact everywhere.  The grid is paired with itself shifted by the
+    reference hours on the (station, hour) key, then with the runs on the
+    same key; the group by site and lead aggregates partially.
+    """
+    observed = grid(spark, data_dir).filter(F.col("wind_speed").isNotNull())
+    truth = observed.select("station_id", F.col("ts").alias("valid_at"), "site", "wind_speed")
+    before = observed.select("station_id", (F.col("ts") + hours(reference_hours)).alias("valid_at"),
+                             F.col("wind_speed").alias("persisted"))
+    runs = issued_rows(spark, data_dir).filter(F.col("wind_speed_ms").isNotNull())
+    cells = truth.join(before, ["station_id", "valid_at"]).join(runs, ["station_id", "valid_at"])
+    ef = F.abs(F.col("wind_speed_ms") - F.col("wind_speed"))
+    ep = F.abs(F.col("persisted") - F.col("wind_speed"))
+    agg = cells.groupBy("site", "hour_ahead").agg(
+        F.count("*").alias("n"), F.avg(ef).alias("mae_forecast"), F.avg(ep).alias("mae_persistence"))
+    return agg.withColumn("skill", F.lit(1.0) - F.try_divide(F.col("mae_forecast"), F.col("mae_persistence")))
+
+
 def forecast_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest forecast mean against the mean of the 48 observed hours before its issue."""
     runs = issued_rows(spark, data_dir)
