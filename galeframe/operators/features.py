@@ -340,32 +340,34 @@ def fill_forward_backward_zero(df: DataFrame, columns: list[str]) -> DataFrame:
 
     A NULL left after the forward fill has no earlier value at all, so its
     earliest later value is the station's first known value.  Both are found
-    per time block: inside the block by a running window, across blocks from
-    a table with one row per station and block (newest and oldest known value
-    of each column), so no task holds a whole station.
+    per time block: inside the block by running and whole-block windows, and
+    across blocks from the last row of each block (its newest and oldest known
+    values), carried on a table with one row per station and block and joined
+    back as two array columns.  No task holds a whole station.
     """
     staged = B.with_block(df)
-    per_block = staged.groupBy(KEY, B.BLOCK).agg(
-        *[B.newest_known(c).alias(f"_new_{c}") for c in columns],
-        *[B.oldest_known(c).alias(f"_old_{c}") for c in columns],
+    running = _w().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    block = Window.partitionBy(KEY, B.BLOCK)
+    inside = staged.select(
+        "*", F.max("ts").over(block).alias("_end"),
+        *[F.last(F.col(c), ignorenulls=True).over(running).alias(f"_ff_{i}") for i, c in enumerate(columns)],
+        *[F.first(F.col(c), ignorenulls=True).over(block).alias(f"_bf_{i}") for i, c in enumerate(columns)],
     )
-    whole = Window.partitionBy(KEY).orderBy(B.BLOCK).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = Window.partitionBy(KEY).orderBy(B.BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_block.select(
+    across = Window.partitionBy(KEY).orderBy(B.BLOCK)
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    everything = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    n = len(columns)
+    carried = inside.filter(F.col("ts") == F.col("_end")).select(
         KEY, B.BLOCK,
-        *[F.last(f"_new_{c}", ignorenulls=True).over(earlier).alias(f"_prev_{c}") for c in columns],
-        *[F.first(f"_old_{c}", ignorenulls=True).over(whole).alias(f"_first_{c}") for c in columns],
+        F.array(*[F.last(f"_ff_{i}", ignorenulls=True).over(earlier) for i in range(n)]).alias("_prev"),
+        F.array(*[F.first(f"_bf_{i}", ignorenulls=True).over(everything) for i in range(n)]).alias("_first"),
     )
-    running = _w().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     others = [c for c in df.columns if c not in columns]
     filled = [
-        F.coalesce(
-            F.col(c), F.last(F.col(c), ignorenulls=True).over(running),
-            F.col(f"_prev_{c}"), F.col(f"_first_{c}"), F.lit(0.0),
-        ).alias(c)
-        for c in columns
+        F.coalesce(F.col(c), F.col(f"_ff_{i}"), F.col("_prev")[i], F.col("_first")[i], F.lit(0.0)).alias(c)
+        for i, c in enumerate(columns)
     ]
-    return staged.join(carried, [KEY, B.BLOCK], "left").select(*others, *filled)
+    return inside.join(carried, [KEY, B.BLOCK], "left").select(*others, *filled)
 
 
 def extended_features(series: DataFrame) -> DataFrame:
