@@ -13,9 +13,8 @@ def data_root():
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(master="local[4]", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="galeframe-ckpt-"))
-    session.conf.set(OUTPUT_DIR_KEY, tempfile.mkdtemp(prefix="galeframe-out-"))
+    folders = {"spark.checkpoint.dir": tempfile.mkdtemp(prefix="galeframe-ckpt-"),
+               OUTPUT_DIR_KEY: tempfile.mkdtemp(prefix="galeframe-out-")}
+    session = build_session(master="local[4]", shuffle_partitions=8, extra=folders)
     yield session
     session.stop()
