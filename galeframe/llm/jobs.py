@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from galeframe.llm import exact_dedup
+from galeframe.llm import exact_dedup, jaccard_join
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,3 +14,8 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are exact copies of each other, and which one of them to keep."""
     return exact_dedup.exact_copies(read(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents share at least 0.8 of their five-word shingles, grouped into classes."""
+    return jaccard_join.similar_texts(read(spark, data_dir, "documents").select("doc_id", "text"))
