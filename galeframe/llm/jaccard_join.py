@@ -208,7 +208,8 @@ def similar_texts(docs: DataFrame, threshold: float = THRESHOLD, shingle_words:
     sizes = stored(members.groupBy("part").agg(F.ceil(F.greatest(
         F.count("*") / block_classes, F.sum("shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")), "part-sizes")
     members = stored(members.join(sizes, "part"), "part-members")
-    sets = source.select("key", "text").join(members, "key").select(
+    # The same plan at every size: texts go to the tasks that build the sets, however few are candidates.
+    sets = source.select("key", "text").join(members.hint("merge"), "key").select(
         "part", "node", "copies", "blocks", "text", "set_id").mapInArrow(
         _members(shingle_words), "part long, node long, copies long, blocks int, shingles binary, signature binary")
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")

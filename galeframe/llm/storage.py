@@ -30,5 +30,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` is not in ``dropped``; rows with a null id stay."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Rows of ``docs`` whose ``doc_id`` is not in ``dropped``; rows with a null id stay.
+
+    The ids are written first, so that a short list is known to be short and
+    the texts need no shuffle.
+    """
+    ids = stored(dropped.select("doc_id").distinct(), "dropped-ids")
+    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
