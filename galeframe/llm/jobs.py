@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from galeframe.llm import exact_dedup, jaccard_join
+from galeframe.llm import decontaminate, exact_dedup, jaccard_join, mixture, quality
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,3 +20,26 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents share at least 0.8 of their five-word shingles, grouped into classes."""
     return jaccard_join.similar_texts(read(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def graded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected grade of every document, the probability of the top grade, and whether it is selected."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    graded = quality.grade(docs, quality.train(docs, read(spark, data_dir, "labels")))
+    return graded.select("doc_id", "expected_grade", "top_probability",
+                         (F.col("top_probability") >= quality.LEAST_PROBABILITY).alias("kept"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents contain passages of benchmark items, and how much of them."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontaminate.find_leaks(docs, read(spark, data_dir, "benchmark"))
+    return found.select("doc_id", (F.size("leaks") > 0).alias("contaminated"),
+                        F.array_max("leaks.coverage").alias("coverage"), F.col("leaks.item_id").alias("item_ids"))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document goes in a mixture of all sources that favours small ones."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", "source")
+    mixed = mixture.mix(docs, mixture.tempered_weights(docs))
+    return mixed.select("doc_id", "source", "slot", "place", F.length("text").alias("chars"))

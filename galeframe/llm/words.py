@@ -38,14 +38,14 @@ def _powers(base: int, size: int) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _word_bytes(spaced: bool) -> np.ndarray:
+def _word_bytes(marks: bool) -> np.ndarray:
     table = np.zeros(256, bool)
-    if spaced:
-        table[33:] = True
-    else:
-        for first, last in ("09", "az", "AZ"):
-            table[ord(first):ord(last) + 1] = True
-        table[128:] = True
+    for first, last in ("09", "az", "AZ"):
+        table[ord(first):ord(last) + 1] = True
+    table[128:] = True
+    if marks:
+        table = ~table
+        table[:33] = False
     return table
 
 
@@ -60,17 +60,17 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x
 
 
-def words_of(texts: pa.Array | pa.ChunkedArray, lower: bool = True, spaced: bool = False) -> Words:
+def words_of(texts: pa.Array | pa.ChunkedArray, marks: bool = False, prefix: int | None = None) -> Words:
     """Hash every word of every text; a null text has none.
 
-    ``spaced`` takes words as runs of anything but white space.  ``starts`` and
-    ``ends`` count bytes from the start of the word's own text.
+    With ``marks``, runs of ASCII punctuation and symbols take the place of words.
+    With ``prefix``, only so many leading bytes of a word enter its hash.
+    ``starts`` and ``ends`` count bytes from the start of the word's own text.
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    if lower:
-        texts = pc.utf8_lower(texts)
+    texts = pc.utf8_lower(texts)
     texts = pc.binary_join_element_wise(texts, pa.scalar("", pa.large_string()), pa.scalar("\n", pa.large_string()))
     count = len(texts)
     if count == 0:
@@ -79,7 +79,7 @@ def words_of(texts: pa.Array | pa.ChunkedArray, lower: bool = True, spaced: bool
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + count + 1]
     data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
-    table = _word_bytes(spaced)
+    table = _word_bytes(marks)
     hashes, starts, ends = [], [], []
     at = 0
     while at < len(data):
@@ -96,7 +96,8 @@ def words_of(texts: pa.Array | pa.ChunkedArray, lower: bool = True, spaced: bool
         sums = np.zeros(len(piece) + 1, np.uint64)
         np.cumsum((piece.astype(np.uint64) + np.uint64(1)) * _powers(BASE, size)[:len(piece)], out=sums[1:])
         inverse = _powers(pow(BASE, -1, 1 << 64), size)
-        hashes.append(mix((sums[last] - sums[first]) * inverse[first]))
+        stop = last if prefix is None else np.minimum(last, first + prefix)
+        hashes.append(mix((sums[stop] - sums[first]) * inverse[first]))
         starts.append(first + at)
         ends.append(last + at)
         at = end
