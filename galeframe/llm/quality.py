@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from galeframe.llm.words import words_of
 
@@ -160,7 +161,8 @@ def grade(docs: DataFrame, grader: Grader) -> DataFrame:
                 [*batch.columns, pa.array(chances.sum(axis=1)), pa.array(chances[:, -1])],
                 [*batch.schema.names, "expected_grade", "top_probability"])
 
-    schema = docs.schema.add("expected_grade", "double").add("top_probability", "double")
+    schema = StructType([*docs.schema.fields, StructField("expected_grade", DoubleType()),
+                         StructField("top_probability", DoubleType())])
     return docs.mapInArrow(run, schema)
 
 
