@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from galeframe.llm.words import ngrams, words_of
+from galeframe.llm.words import ngrams, small_batches, words_of
 
 LEAST_MATCH = 5
 LEAST_COVERAGE = 0.5
@@ -125,7 +125,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_COVER
 
         def run(batches, shared=shared):
             seeds = shared.value
-            for batch in batches:
+            for batch in small_batches(batches):
                 words = words_of(batch["text"])
                 hashes, bounds = ngrams(words.hashes, words.bounds, size)
                 place = np.searchsorted(seeds.hashes, hashes)

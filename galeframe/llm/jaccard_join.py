@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from galeframe.llm.components import components
 from galeframe.llm.storage import stored, without
-from galeframe.llm.words import mix, ngrams, words_of
+from galeframe.llm.words import mix, ngrams, small_batches, words_of
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -77,7 +77,7 @@ def _digests(shingles: np.ndarray, bounds: np.ndarray) -> list[bytes]:
 
 def _sketch(size: int):
     def run(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             shingles, bounds = shingles_of(batch["text"], size)
             signature = signatures(shingles, bounds, BANDS * BAND_VALUES)
             bands = np.zeros((len(signature), BANDS), np.uint64)
@@ -95,7 +95,7 @@ def _sketch(size: int):
 def _members(size: int):
     """Shingle sets and signatures of the texts that stand for their class."""
     def run(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             shingles, bounds = shingles_of(batch["text"], size)
             own = pa.array(_digests(shingles, bounds), pa.binary())
             signature = signatures(shingles, bounds, BANDS * BAND_VALUES)

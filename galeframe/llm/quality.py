@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from galeframe.llm.words import words_of
+from galeframe.llm.words import small_batches, words_of
 
 FEATURES = 1 << 18
 MAX_LABELLED = 20_000
@@ -104,7 +104,7 @@ def fit_grader(numbers: np.ndarray, bounds: np.ndarray, grades: np.ndarray, leve
 
 
 def _featurize(batches):
-    for batch in batches:
+    for batch in small_batches(batches):
         numbers, bounds = text_features(batch["text"])
         rows = [numbers[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
         yield pa.RecordBatch.from_arrays([batch["grade"], pa.array(rows, pa.binary())], ["grade", "features"])
@@ -153,7 +153,7 @@ def grade(docs: DataFrame, grader: Grader) -> DataFrame:
 
     def run(batches):
         weights, thresholds = shared.value
-        for batch in batches:
+        for batch in small_batches(batches):
             numbers, bounds = text_features(batch["text"])
             score = np.add.reduceat(weights[numbers].astype(np.float64), bounds[:-1]) if batch.num_rows else np.zeros(0)
             chances = _sigmoid(score[:, None] - thresholds)
