@@ -33,7 +33,7 @@ THRESHOLD = 0.8
 TOLERANCE = 1e-6
 BANDS, BAND_VALUES = 30, 5
 STEP = 25
-BLOCK_CLASSES, BLOCK_SHINGLES = 512, 4_000_000
+BLOCK_CLASSES, BLOCK_SHINGLES = 256, 4_000_000
 
 
 def shingles_of(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galeframe.llm import decontaminate, exact_dedup, jaccard_join, mixture, quality
+from galeframe.llm import decontaminate, exact_dedup, host_trust, jaccard_join, mixture, quality, warc
+from galeframe.llm.storage import shared_path
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,3 +44,17 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents").select("doc_id", "text", "source")
     mixed = mixture.mix(docs, mixture.tempered_weights(docs))
     return mixed.select("doc_id", "source", "slot", "place", F.length("text").alias("chars"))
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages may be used, by URL rules and by the trust and distrust of their hosts."""
+    return host_trust.judge_urls(read(spark, data_dir, "pages"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC archives to a new shared folder and list the records read back from them."""
+    folder = shared_path(spark, "warc")
+    folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
+    warc.write_archive(read(spark, data_dir, "pages"), folder)
+    return warc.read_archive(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")

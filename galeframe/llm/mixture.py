@@ -24,7 +24,7 @@ from galeframe.llm.storage import stored
 BLOCK_CHARS = 1 << 18
 PERIOD = 1000
 TEMPER = 0.5
-BUCKET_ROWS = 20_000
+BUCKET_ROWS = 2_000
 
 
 def whole_slots(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
