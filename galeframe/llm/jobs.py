@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galeframe.llm import decontaminate, exact_dedup, host_trust, jaccard_join, mixture, quality, warc
+from galeframe.llm import decontaminate, exact_dedup, host_trust, jaccard_join, mixture, quality, repeats, warc
 from galeframe.llm.storage import shared_path
 
 
@@ -58,3 +58,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     warc.write_archive(read(spark, data_dir, "pages"), folder)
     return warc.read_archive(spark, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which passages of 50 words or more each document shares with others."""
+    return repeats.repeated_passages(read(spark, data_dir, "documents").select("doc_id", "text"))
