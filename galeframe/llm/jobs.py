@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galeframe.llm import decontaminate, exact_dedup, host_trust, jaccard_join, mixture, private_data, quality, repeats, warc
+from galeframe.llm import decontaminate, exact_dedup, host_trust, jaccard_join, main_text, mixture, private_data, quality, repeats, warc
 from galeframe.llm.storage import shared_path
 
 
@@ -68,3 +68,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds email and IP addresses, card and phone numbers, and terms that reveal them."""
     return private_data.span_digest(private_data.private_spans(read(spark, data_dir, "documents").select("doc_id", "text")))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page, without navigation, adverts, comments and markup."""
+    return main_text.main_texts(read(spark, data_dir, "pages"))
