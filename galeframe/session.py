@@ -12,7 +12,8 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "galeframe.output.dir"
 
@@ -71,3 +72,13 @@ def output_dir(spark: SparkSession, data_dir: str, name: str) -> str:
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
     base = os.path.basename(os.path.normpath(data_dir)) or "data"
     return os.path.join(output_root(spark), f"{base}-{tag}", name)
+
+
+def saved_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table saved at ``path``, or None when there is none; any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -29,9 +29,16 @@ def issue_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir:
     touched = batch.select("station_id").distinct()
     grid = OBS.cleaned_grid(spark, state_dir).join(touched, "station_id", "left_semi")
     series = interpolate_measures(grid.select("station_id", "ts", *MEASURES))
-    issued = persistence_forecasts(series).withColumn("issued_date", F.to_date("origin"))
-    upsert_partitions(spark, issued, f"{state_dir}/{ISSUED}", "issued_date",
-                      lambda df: df.dropDuplicates(["station_id", "origin", "hour_ahead"]))
+    issued = persistence_forecasts(series).withColumn("issued_date", F.to_date("origin")).withColumn(
+        "issued_batch", F.lit(batch_id).cast("long"))
+    upsert_partitions(spark, issued, f"{state_dir}/{ISSUED}", "issued_date", newest_issue)
+
+
+def newest_issue(df: DataFrame) -> DataFrame:
+    """Of forecasts for one station, origin and lead, the one of the latest micro-batch."""
+    keys = ["station_id", "origin", "hour_ahead"]
+    row = F.max_by(F.struct(*df.columns), "issued_batch").alias("row")
+    return df.groupBy(*keys).agg(row).select("row.*")
 
 
 def start_forecasts(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_location: str | None = None,
@@ -47,4 +54,4 @@ def start_forecasts(spark: SparkSession, landing_dir: str, state_dir: str, check
 
 
 def issued(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{state_dir}/{ISSUED}").drop("issued_date")
+    return spark.read.parquet(f"{state_dir}/{ISSUED}").drop("issued_date", "issued_batch")
