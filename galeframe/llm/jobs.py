@@ -41,9 +41,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document goes in a mixture of all sources that favours small ones."""
-    docs = read(spark, data_dir, "documents").select("doc_id", "text", "source")
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", "source", F.length("text").alias("chars"))
     mixed = mixture.mix(docs, mixture.tempered_weights(docs))
-    return mixed.select("doc_id", "source", "slot", "place", F.length("text").alias("chars"))
+    return mixed.select("doc_id", "source", "slot", "place", "chars")
 
 
 def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
