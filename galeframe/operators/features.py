@@ -113,35 +113,6 @@ def derivative_columns(cols=FAMILY_COLUMNS, windows=DERIVATIVE_WINDOWS) -> list[
     return out
 
 
-def rolling_stat_columns(cols=FAMILY_COLUMNS, windows=ROLLING_WINDOWS) -> list[Column]:
-    out = []
-    for c in cols:
-        x = F.col(c)
-        for w in windows:
-            f = frame(w)
-            hi, lo = F.max(x).over(f), F.min(x).over(f)
-            out += [
-                F.avg(x).over(f).alias(f"{c}_mean_{w}h"),
-                F.stddev_samp(x).over(f).alias(f"{c}_std_{w}h"),
-                lo.alias(f"{c}_min_{w}h"),
-                hi.alias(f"{c}_max_{w}h"),
-                (hi - lo).alias(f"{c}_range_{w}h"),
-            ]
-    return out
-
-
-def rolling_quantile_columns(cols=FAMILY_COLUMNS, windows=ROLLING_WINDOWS) -> tuple[list[Column], list[Column]]:
-    """Two stages: the quartile pair per frame, then the named quartiles and their spread."""
-    stage, final = [], []
-    for c in cols:
-        for w in windows:
-            q = f"_q_{c}_{w}"
-            stage.append(F.percentile(F.col(c), [0.25, 0.75]).over(frame(w)).alias(q))
-            q25, q75 = F.col(q)[0], F.col(q)[1]
-            final += [q25.alias(f"{c}_q25_{w}h"), q75.alias(f"{c}_q75_{w}h"), (q75 - q25).alias(f"{c}_iqr_{w}h")]
-    return stage, final
-
-
 def lag_columns(cols=FAMILY_COLUMNS, lags=LAGS) -> list[Column]:
     return [F.lag(F.col(c), k).over(_w()).alias(f"{c}_lag_{k}h") for c in cols for k in lags]
 

@@ -223,7 +223,7 @@ def documents(runs: DataFrame, sites: DataFrame) -> DataFrame:
     shaped = agg.join(sites, "station_id", "left").select(
         "run_id", "forecast_time", F.col("site").alias("location"), preds.alias("predictions"), stats.alias("statistics"),
     )
-    doc = F.to_json(F.struct("run_id", "forecast_time", "location", "predictions", "statistics"))
+    doc = F.to_json(F.struct("run_id", "forecast_time", "location", "predictions", "statistics"), {"ignoreNullFields": "false"})
     return shaped.withColumn("document", doc)
 
 

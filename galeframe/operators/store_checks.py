@@ -34,7 +34,7 @@ def latest_forecasts(forecasts: DataFrame, predictions: DataFrame, alerts: DataF
     if fanout:
         pc, ac = pc * F.greatest(ac, F.lit(1)), ac * F.greatest(F.coalesce("p", F.lit(0)), F.lit(1))
     return j.select("id", "timestamp", "location", "alert_level", pc.cast("bigint").alias("prediction_count"),
-                    ac.cast("bigint").alias("alert_count"))
+                    ac.cast("bigint").alias("alert_count")).orderBy(F.col("timestamp").desc_nulls_last(), F.col("id").desc())
 
 
 def high_risk(forecasts: DataFrame) -> DataFrame:

@@ -66,11 +66,6 @@ SELECT run_id, day, avg(wind_speed_ms) AS mean_ms,
 FROM d WHERE CAST(timezone('UTC', valid_at) AS DATE) = day AND wind_speed_ms IS NOT NULL
 GROUP BY run_id, day"""
 
-OPERATIONAL_GUIDANCE_LEVELS_SQL = "WITH" + RUNS_CTE + """
-SELECT run_id, CASE WHEN max(wind_speed_ms) > 12 THEN 'high_wind' WHEN max(wind_speed_ms) > 10 THEN 'moderate_high'
-  WHEN avg(wind_speed_ms) < 4 THEN 'low_wind' ELSE 'normal' END AS guidance
-FROM runs WHERE wind_speed_ms IS NOT NULL GROUP BY run_id"""
-
 _CATEGORY_SQL = """CASE WHEN wind_speed_ms IS NULL THEN NULL WHEN wind_speed_ms < 1 THEN 'Calm'
   WHEN wind_speed_ms < 5 THEN 'Light breeze' WHEN wind_speed_ms < 10 THEN 'Moderate'
   WHEN wind_speed_ms < 15 THEN 'Fresh' WHEN wind_speed_ms < 20 THEN 'Strong' ELSE 'Gale' END"""
