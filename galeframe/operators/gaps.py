@@ -68,3 +68,22 @@ def interpolate_measures(grid: DataFrame, measures=MEASURES, key: str = "station
             .alias(m)
         )
     return joined.select(*out, *filled).select(*grid.columns)
+
+
+def completed_hours(feed: DataFrame, provider: DataFrame) -> DataFrame:
+    """One row per station and hour, each measure from ``feed`` or, where that has none, from ``provider``.
+
+    Both hold at most one row per (station_id, ts).  The hours run from the
+    station's first to its last in either; nothing is interpolated.
+    ``from_provider`` counts the measures that the provider supplied.
+    """
+    missing = F.lit(None).cast("double")
+    sides = feed.select("station_id", "ts", *MEASURES, *[missing.alias(f"_{m}") for m in MEASURES]).unionByName(
+        provider.select("station_id", "ts", *[missing.alias(m) for m in MEASURES],
+                        *[F.col(m).alias(f"_{m}") for m in MEASURES]))
+    known = sides.groupBy("station_id", "ts").agg(*[F.max(c).alias(c) for m in MEASURES for c in (m, f"_{m}")])
+    span = F.sequence(F.min("ts"), F.max("ts"), F.expr("INTERVAL 1 HOUR"))
+    hours = sides.groupBy("station_id").agg(span.alias("_span")).select("station_id", F.explode("_span").alias("ts"))
+    supplied = sum((F.col(m).isNull() & F.col(f"_{m}").isNotNull()).cast("int") for m in MEASURES)
+    return hours.join(known, ["station_id", "ts"], "left").select(
+        "station_id", "ts", *[F.coalesce(m, f"_{m}").alias(m) for m in MEASURES], supplied.alias("from_provider"))
