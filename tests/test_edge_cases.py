@@ -281,9 +281,9 @@ def test_power_sensitivity_demo_curve(spark):
 
 
 def test_power_uncertainty_against_exact_gaussian(spark):
-    speeds = [8.0, 11.0, 14.0, 20.0]
+    speeds = [8.0, 11.0, 14.0, 20.0, 0.0, 21.0, 22.0, 22.5]
     u = PW.power_uncertainty(_runs(spark, speeds), _stations(spark)).orderBy("hour_ahead").collect()
-    assert [round(r["nominal_mw"], 6) for r in u] == [0.171468, 0.702332, 1.0, 1.0]
+    assert [round(r["nominal_mw"], 6) for r in u] == [0.171468, 0.702332, 1.0, 1.0, 0.0, 1.0, 1.0, 1.0]
     z = np.linspace(-8, 8, 16001)
     pdf = np.exp(-z * z / 2) / math.sqrt(2 * math.pi)
 
@@ -298,7 +298,7 @@ def test_power_uncertainty_against_exact_gaussian(spark):
     again = PW.power_uncertainty(_runs(spark, speeds), _stations(spark)).orderBy("hour_ahead").collect()
     assert [r["power_std"] for r in again] == [r["power_std"] for r in u]
     share = PW.power_risk_summary(PW.power_uncertainty(_runs(spark, speeds), _stations(spark))).first()
-    assert share["near_rated_share"] == 0.5
+    assert share["near_rated_share"] == 0.25
 
 
 @pytest.mark.parametrize("names,fallback,expected", [(None, False, {1, 2}), (["  alpha "], False, {1}),
