@@ -343,8 +343,7 @@ def fill_forward_backward_zero(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def extended_features(series: DataFrame) -> DataFrame:
     """All 151 extended feature columns per station and hour, gap-filled."""
-    wide = with_families(series, derivatives=True, rolling=True, quantiles=True, lags=True, stability=True,
-                         flags=True, regimes=True, interactions=True, fourier=True)
+    wide = unfilled_features(series)
     feature_cols = [c for c in wide.columns if c not in (KEY, "ts")]
     return fill_forward_backward_zero(wide, feature_cols)
 
@@ -366,8 +365,18 @@ FAMILY_SUBSTRINGS = {
 }
 
 
-def select_family(df: DataFrame, family: str) -> DataFrame:
-    """Project the key and the columns of one feature family, matched by name fragment."""
-    parts = FAMILY_SUBSTRINGS[family]
-    cols = [c for c in df.columns if c not in (KEY, "ts") and any(p in c for p in parts)]
-    return df.select(KEY, "ts", *cols)
+def family_of(feature: str) -> str | None:
+    """The feature family that a column name belongs to, if any."""
+    return next((f for f, parts in FAMILY_SUBSTRINGS.items() if any(p in feature for p in parts)), None)
+
+
+def unfilled_features(series: DataFrame, families: list[str] | None = None) -> DataFrame:
+    """The extended feature columns with their gaps, of the named families or all of them."""
+    wide = with_families(series, derivatives=True, rolling=True, quantiles=True, lags=True, stability=True,
+                         flags=True, regimes=True, interactions=True, fourier=True)
+    if families is None:
+        return wide
+    unknown = set(families) - set(FAMILY_SUBSTRINGS)
+    if unknown:
+        raise ValueError(f"unknown feature families {sorted(unknown)}")
+    return wide.select(KEY, "ts", *[c for c in wide.columns if c not in (KEY, "ts") and family_of(c) in families])
