@@ -8,7 +8,7 @@ time zone.  Every step is a native expression, so bodies never enter Python.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOURLY_ARRAYS = ["time", "wind_speed_10m", "wind_direction_10m", "pressure_msl", "temperature_2m",
@@ -25,6 +25,10 @@ BODY_SCHEMA = (
 KMH_UNITS = ["km/h", "kmh", "kph"]
 
 
+def _local_time(text: Column) -> Column:
+    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm"))
+
+
 def parsed(payloads: DataFrame) -> DataFrame:
     """Payloads with the parsed body and a rejection reason (NULL when usable)."""
     body = F.from_json(F.col("body"), BODY_SCHEMA, {"mode": "PERMISSIVE"})
@@ -39,6 +43,7 @@ def parsed(payloads: DataFrame) -> DataFrame:
         .when(F.exists(F.array(*[F.col(f"j.hourly.{a}").isNull() for a in HOURLY_ARRAYS]), lambda x: x),
               F.lit("missing_array"))
         .when(~equal, F.lit("unequal_array_lengths"))
+        .when(F.exists("j.hourly.time", lambda text: _local_time(text).isNull()), F.lit("malformed_time"))
     )
     return p.withColumn("reason", reason)
 
@@ -49,7 +54,7 @@ def payload_rows(good: DataFrame) -> DataFrame:
     rows = good.select("request_id", "station_id", "requested_at", F.col("j.timezone").alias("tz"),
                        F.lower(F.col("j.hourly_units")["wind_speed_10m"]).alias("wind_unit"),
                        F.inline(zipped))
-    local = F.to_timestamp(F.col("time"), "yyyy-MM-dd'T'HH:mm")
+    local = _local_time(F.col("time"))
     wind = F.when(F.col("wind_unit").isin(*KMH_UNITS), F.col("wind_speed_10m") / F.lit(3.6)).otherwise(F.col("wind_speed_10m"))
     return rows.select(
         "station_id", F.to_utc_timestamp(local, F.col("tz")).alias("ts"), wind.alias("wind_speed"),
