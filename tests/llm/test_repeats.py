@@ -35,6 +35,20 @@ def test_passages_equal_a_full_search(spark):
     assert all(r.repeated_words == len(got[r.doc_id]) for r in found)
 
 
+def test_crowded_passages_are_found(spark):
+    """Made-up texts: a passage repeated in one document, and pairs whose passages end in a common sentence."""
+    rng = random.Random(5)
+    word = lambda n: ["".join(rng.choice("abcdefghij") for _ in range(5)) for _ in range(n)]
+    much, common = word(120), word(30)
+    docs = [(0, sum((much + word(7) for _ in range(20)), [])), (1, word(9) + much + word(9))]
+    for i in range(40):
+        own = word(30) + common
+        docs += [(10 + 2 * i, word(45) + own + word(45)), (11 + 2 * i, word(45) + own + word(45))]
+    docs += [(1000 + i, word(45) + common + word(45)) for i in range(250)]
+    found = repeated_passages(spark.createDataFrame([(i, " ".join(w)) for i, w in docs], "doc_id long, text string")).collect()
+    assert {r.doc_id: {n for p in r.passages for n in range(p.start, p.stop)} for r in found} == brute_force(docs)
+
+
 def test_empty_table(spark):
     assert repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
