@@ -8,9 +8,10 @@ tokens that only one side has become optional; runs of equal shape become repeat
 groups.  Wrappers align with each other in the same way, so each task forms its own
 for its pages and those are merged in rounds, however many pages a host has.
 
-The slots of the wrapper tell where a host's pages carry their content: inside the
-article or main element where there is one, else in the slots that change from page
-to page.  Navigation, forms, adverts, notices and comments never count.
+A page carries its content inside the article or main element where it has one, else
+in the slots of the wrapper that change from page to page.  A page that has none of
+them, the only one of its template, carries it in the texts that not all pages have.
+Navigation, forms, adverts, notices and comments never count.
 """
 
 from __future__ import annotations
@@ -146,10 +147,17 @@ def page_wrapper(page: str) -> list[list]:
 
 
 def content_slots(wrapper: list[list]) -> list[str]:
-    """Shapes of the texts that belong to the main text."""
-    texts = [x for x in wrapper if x[0][0] in "*#"]
-    main = {x[0] for x in texts if x[0][0] == "*"}
-    return sorted(main or {x[0] for x in texts if x[1] is None} or {x[0] for x in texts})
+    """Shapes of the texts that belong to the main text of a page without article or main element."""
+    texts = [x for x in wrapper if x[0][0] == "#"]
+    return sorted({x[0] for x in texts if x[1] is None} or {x[0] for x in texts})
+
+
+def page_text(blocks: list[tuple[str, str]], slots: set[str], optional: set[str]) -> str:
+    """Main text of a page from its tokens, the content slots of its host and the texts that not all pages have."""
+    texts = [x for x in blocks if x[0][0] in "*#"]
+    own = ([text for shape, text in texts if shape[0] == "*"] or [text for shape, text in texts if shape in slots]
+           or [text for shape, text in texts if shape in optional])
+    return "\n\n".join(own)
 
 
 def _task_wrappers(batches):
@@ -193,8 +201,9 @@ def _extract(batches):
         for page, wrapper in zip(batch["html"].to_pylist(), batch["wrapper"].to_pylist()):
             slots = known.get(wrapper)
             if slots is None:
-                slots = known[wrapper] = set(content_slots(json.loads(wrapper)))
-            texts.append("\n\n".join(text for shape, text in blocks_of(page or "") if shape in slots))
+                tokens = json.loads(wrapper)
+                slots = known[wrapper] = set(content_slots(tokens)), {shape for shape, _, flags in tokens if "?" in flags}
+            texts.append(page_text(blocks_of(page or ""), *slots))
         yield pa.RecordBatch.from_arrays(
             [batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array([len(x) for x in texts], pa.int64())],
             ["page_id", "url", "text", "n_chars"])

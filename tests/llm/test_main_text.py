@@ -21,6 +21,7 @@ def test_articles_are_extracted(spark):
     texts = {r.page_id: r.text for r in found}
     for i in range(30):
         assert texts[i] == EXPECTED.format(i) + "\n\nSame" * (i % 3)
+    assert texts[102] == "a < b < c"
     assert texts[100] == texts[101] == "" and texts[103] == "\n\n".join(["x y"] * 40_000) and texts[104] == "deep"
     assert main_texts(pages.limit(0)).count() == 0
 
@@ -32,6 +33,15 @@ def test_pages_without_article_keep_what_changes(spark):
     assert {r.page_id: r.text for r in found} == {i: f"Story {i}\n\nMore {i}" for i in range(12)}
 
 
+def test_templates_of_one_host_are_told_apart(spark):
+    article = "<body><div class=date>Day {0}</div><article><p>News {0}</p></article><div class=end>Bye</div>"
+    plain = "<body><div class=text><p>Story {0}</p></div><div class=end>Bye</div>"
+    rows = [(i, "http://two.org/a", (plain if i % 3 else article).format(i)) for i in range(12)]
+    rows += [(50, "http://two.org/b", "<body><h1>Alone</h1><div class=end>Bye</div>")]
+    found = main_texts(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Story {i}" if i % 3 else f"News {i}" for i in range(12)} | {50: "Alone"}
+
+
 def test_wrappers_have_slots_optional_and_repeated_groups():
     assert fold([["a", 1, ""], ["b", 2, ""], ["a", 1, ""], ["b", 3, ""]]) == [["a", 1, "+"], ["b", None, "+"]]
     merged = align(page_wrapper("<h1>A</h1><p>x</p>"), page_wrapper("<h1>A</h1><h2>B</h2><p>x</p><p>y</p>"))
