@@ -49,10 +49,34 @@ ASIDE = frozenset(
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement sponsored promo banner cookie cookies consent notice menu nav navbar navigation breadcrumb "
     "breadcrumbs sidebar footer masthead comment comments disqus respond share social related newsletter subscribe popup modal".split())
+# Parts of a class name that tell how the page is laid out or what state it is in, as in no-sidebar.
+STATE_WORDS = frozenset("no not has have with without open closed enabled disabled".split())
+# How surely an element is side matter: by a part of a class name, a whole class name, or the element itself.
+PART, WHOLE, ELEMENT = 1, 2, 3
 # Elements that end an open one of the same group.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 
+def side_matter(name: str, labels: str, main: bool, around: int) -> int:
+    """How surely an element is side matter, 0 if it is not; ``main`` and ``around`` are those of the element around it.
+
+    Class names never mark the page, its main element or its articles, and a part of
+    a class name does not mark what has an article inside.  Articles inside another
+    one are comments or teasers if their class says so.
+    """
+    if name in ASIDE:
+        return ELEMENT
+    if name in ("html", "body"):
+        return around
+    if name in ("main", "article") and not main:
+        return around if around > (WHOLE if name == "main" else PART) else 0
+    names = labels.split()
+    if not ASIDE_WORDS.isdisjoint(names):
+        return max(around, WHOLE)
+    parts = [set(re.split("[_-]+", x)) for x in names]
+    return max(around, PART if any(x & ASIDE_WORDS and not x & STATE_WORDS for x in parts) else 0)
+
+
 def blocks_of(page: str) -> list[tuple[str, str]]:
     """Tokens of a page outside its side matter, in order: (shape, text).
 
@@ -61,7 +85,7 @@ def blocks_of(page: str) -> list[tuple[str, str]]:
     elements around it.  White space in a text is one space.
     """
     out: list[tuple[str, str]] = []
-    stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+    stack: list[tuple[str, int, bool, int]] = [("", 0, False, 0)]
     parts: list[str] = []
 
     def flush() -> None:
@@ -100,7 +124,7 @@ def blocks_of(page: str) -> list[tuple[str, str]]:
             stack.pop()
         _, path, main, aside = stack[-1]
         labels = " ".join(x for found in NAMES.findall(m[3]) for x in found if x).lower()
-        aside = aside or name in ASIDE or not ASIDE_WORDS.isdisjoint(re.split(r"[\s_-]+", labels))
+        aside = side_matter(name, labels, main, aside)
         label = f"{name} {re.sub(r'[0-9]+', '0', labels)}"
         stack.append((name, zlib.crc32(label.encode(), path), main or name in ("article", "main"), aside))
         if not aside:

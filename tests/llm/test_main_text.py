@@ -1,6 +1,6 @@
 """The pages are made up for the tests."""
 
-from galeframe.llm.main_text import align, content_slots, fold, main_texts, page_wrapper
+from galeframe.llm.main_text import align, blocks_of, content_slots, fold, main_texts, page_wrapper
 
 PAGE = """<!DOCTYPE html><html><head><title>T {0}</title><style>p{{margin:0}}</style><script>var t="</p>";</script></head><body>
 <nav><ul><li><a href="/">Home</a></li></ul></nav><!-- <p>no</p> --><div class="ad">Buy {0}</div>
@@ -42,6 +42,17 @@ def test_templates_of_one_host_are_told_apart(spark):
     assert {r.page_id: r.text for r in found} == {i: f"Story {i}" if i % 3 else f"News {i}" for i in range(12)} | {50: "Alone"}
 
 
+def test_layout_classes_do_not_hide_the_article():
+    texts = lambda page: [text for shape, text in blocks_of(page) if shape[0] in "*#"]
+    for page in ('<body class="right-sidebar"><article>A</article>', '<div class="content no-sidebar"><p>A</p></div>',
+                 '<div class="right-sidebar"><article>A</article></div>', '<article class="post comment-open">A</article>',
+                 '<html class=menu><main class="sidebar">A</main>', '<div class="modal"><main><p>A</p></main></div>',
+                 '<main><article class="has-comments">A</article><div class="main-nav">B</div></main>',
+                 '<article>A<section id="comments"><article class="comment">B</article></section></article>',
+                 '<article>A</article><section id="comments"><article>B</article></section>', '<nav><article>B</article></nav>A'):
+        assert texts(page) == ["A"], page
+
+
 def test_wrappers_have_slots_optional_and_repeated_groups():
     assert fold([["a", 1, ""], ["b", 2, ""], ["a", 1, ""], ["b", 3, ""]]) == [["a", 1, "+"], ["b", None, "+"]]
     merged = align(page_wrapper("<h1>A</h1><p>x</p>"), page_wrapper("<h1>A</h1><h2>B</h2><p>x</p><p>y</p>"))
