@@ -33,7 +33,8 @@ from galeframe.llm.words import small_batches
 MERGE_AT_ONCE = 64
 LONGEST_REPEAT = 8
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]{0,9999}"|'[^']{0,9999}')*+)>""", re.S)
+TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)", re.S)
+MARK = re.compile("[>\"']")
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 # Elements inside a line of text; all others end the block before them.
@@ -57,6 +58,39 @@ PART, WHOLE, ELEMENT = 1, 2, 3
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 
+class TagEnds:
+    """Finds where tags of a page end, past quoted attributes of any length.
+
+    What a search passed is kept, so that many tags without an end take linear time.
+    """
+
+    def __init__(self, page: str) -> None:
+        self.page = page
+        self.gap = (0, -1)
+        self.endless: set[int] = set()
+
+    def _mark(self, at: int) -> int:
+        """Next quote or ``>`` from ``at`` on, or the length of the page."""
+        if not self.gap[0] <= at <= self.gap[1]:
+            found = MARK.search(self.page, at)
+            self.gap = at, found.start() if found else len(self.page)
+        return self.gap[1]
+
+    def after(self, at: int) -> int:
+        """Place after the ``>`` that ends a tag whose attributes start at ``at``; -1 if there is none."""
+        passed = []
+        while True:
+            mark = self._mark(at)
+            if mark < len(self.page) and self.page[mark] == ">":
+                return mark + 1
+            passed.append(mark)
+            close = -1 if mark == len(self.page) or mark in self.endless else self.page.find(self.page[mark], mark + 1)
+            if close < 0:
+                self.endless.update(passed)
+                return -1
+            at = close + 1
+
+
 def side_matter(name: str, labels: str, main: bool, around: int) -> int:
     """How surely an element is side matter, 0 if it is not; ``main`` and ``around`` are those of the element around it.
 
@@ -96,14 +130,19 @@ def blocks_of(page: str) -> list[tuple[str, str]]:
             if text and not aside:
                 out.append((f"{'*' if main else '#'}{path:x}", text))
 
-    at = 0
+    at, ends = 0, TagEnds(page)
     while at < len(page):
         m = TAG.search(page, at)
         if not m:
             parts.append(page[at:])
             break
+        end = ends.after(m.end()) if m[2] else m.end()
+        if end < 0:
+            parts.append(page[at:m.end()])
+            at = m.end()
+            continue
         parts.append(page[at:m.start()])
-        at = m.end()
+        at = end
         if not m[2]:
             continue
         name = m[2].lower()
@@ -123,7 +162,7 @@ def blocks_of(page: str) -> list[tuple[str, str]]:
         if stack[-1][0] == "p" or stack[-1][0] in SIBLINGS.get(name, ()):
             stack.pop()
         _, path, main, aside = stack[-1]
-        labels = " ".join(x for found in NAMES.findall(m[3]) for x in found if x).lower()
+        labels = " ".join(x for found in NAMES.findall(page, m.end(), end - 1) for x in found if x).lower()
         aside = side_matter(name, labels, main, aside)
         label = f"{name} {re.sub(r'[0-9]+', '0', labels)}"
         stack.append((name, zlib.crc32(label.encode(), path), main or name in ("article", "main"), aside))

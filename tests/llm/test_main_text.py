@@ -53,6 +53,16 @@ def test_layout_classes_do_not_hide_the_article():
         assert texts(page) == ["A"], page
 
 
+def test_long_attributes_belong_to_their_tag():
+    data = "data:image/png;base64," + "iVBORw0KGgo>" * 5000
+    page = f"<article title='{data}'><p>A<img src=\"{data}\">B</p></article>"
+    found = blocks_of(page)
+    assert [text for _, text in found if text] == ["A", "B"] and found[-1][0][0] == "*"
+    assert blocks_of('a <b c="d')[0][1] == 'a <b c="d'
+    for part in ("<a ", '<a "b" ', "<a 'b\" "):
+        assert len(blocks_of(part * 100_000)) <= 1
+
+
 def test_wrappers_have_slots_optional_and_repeated_groups():
     assert fold([["a", 1, ""], ["b", 2, ""], ["a", 1, ""], ["b", 3, ""]]) == [["a", 1, "+"], ["b", None, "+"]]
     merged = align(page_wrapper("<h1>A</h1><p>x</p>"), page_wrapper("<h1>A</h1><h2>B</h2><p>x</p><p>y</p>"))
