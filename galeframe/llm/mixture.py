@@ -6,16 +6,18 @@ floor(i / w) and slot ceil((i + 1) / w).  Giving each slot to the released block
 with the earliest deadline meets all deadlines, so at any point of the mixture
 every source is less than one block away from its target.
 
-Weights are whole numbers of slots in a period.  The schedule repeats after one
-period, so it is worked out once for any amount of data, and a block finds its
-slot by its number.  When a source is used up its slots stay empty and the
+Weights are whole numbers of slots in a period, so long that rounding moves no block
+by a noticeable part of a slot.  The schedule is worked out for the blocks there are,
+and a block finds its slot by its source and number.  When a source is used up the
 others go on in their proportions; every document is placed exactly once.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from galeframe.llm.storage import stored
 
 BLOCK_CHARS = 1 << 18
 PERIOD = 1000
+FINE_PERIOD = 1 << 40
 TEMPER = 0.5
 BUCKET_ROWS = 2_000
 
@@ -38,19 +41,29 @@ def whole_slots(weights: dict[str, float], period: int = PERIOD) -> dict[str, in
     return slots
 
 
-def pfair_schedule(slots: dict[str, int]) -> list[str]:
-    """The source of each slot of one period, by earliest deadline first."""
+def block_slots(slots: dict[str, int], blocks: dict[str, int]) -> Iterator[tuple[str, int, int]]:
+    """Source, number and slot of every block, by earliest deadline first; ``blocks`` has their count per source."""
     period = sum(slots.values())
-    released = [[] for _ in range(period)]
-    for name, count in slots.items():
-        for i in range(count):
-            released[i * period // count].append((-(-(i + 1) * period // count), name))
-    ready, order = [], []
-    for blocks in released:
-        for block in blocks:
-            heapq.heappush(ready, block)
-        order.append(heapq.heappop(ready)[1])
-    return order
+    coming = [(0, name, 0) for name in slots if blocks.get(name)]
+    heapq.heapify(coming)
+    ready: list[tuple[int, str, int]] = []
+    at = 0
+    while coming or ready:
+        if not ready:
+            at = max(at, coming[0][0])
+        while coming and coming[0][0] <= at:
+            _, name, i = heapq.heappop(coming)
+            heapq.heappush(ready, (-(-(i + 1) * period // slots[name]), name, i))
+            if i + 1 < blocks[name]:
+                heapq.heappush(coming, ((i + 1) * period // slots[name], name, i + 1))
+        _, name, i = heapq.heappop(ready)
+        yield name, i, at
+        at += 1
+
+
+def pfair_schedule(slots: dict[str, int]) -> list[str]:
+    """The source of each slot of one period."""
+    return [name for name, _, _ in block_slots(slots, slots)]
 
 
 def tempered_weights(docs: DataFrame, temper: float = TEMPER) -> dict[str, float]:
@@ -83,6 +96,7 @@ def mix(docs: DataFrame, weights: dict[str, float], block_chars: int = BLOCK_CHA
     buckets = max(1, docs.count() // bucket_rows)
     rows = rows.withColumn("_bucket", F.pmod("_order", F.lit(buckets)))
     totals = stored(rows.groupBy("_source", "_bucket").agg(F.sum("_chars").alias("_before")), "source-lengths")
+    lengths = totals.groupBy("_source").agg(F.sum("_before").alias("chars"))
     before = Window.partitionBy("_source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.withColumn("_before", F.coalesce(F.sum("_before").over(before), F.lit(0)))
     inside = Window.partitionBy("_source", "_bucket").orderBy("_order", "doc_id").rowsBetween(
@@ -91,18 +105,16 @@ def mix(docs: DataFrame, weights: dict[str, float], block_chars: int = BLOCK_CHA
         totals, ["_source", "_bucket"])
     place = F.col("_before") + F.col("_inside")
 
-    slots = whole_slots(weights)
-    turns: dict[str, list[int]] = {k: [] for k in slots}
-    for at, name in enumerate(pfair_schedule(slots)):
-        turns[name].append(at)
-    schedule = spark.createDataFrame([(k, v) for k, v in turns.items()], "_source string, _turns array<int>")
-    block = F.expr(f"place div {block_chars}")
+    blocks = {r._source: r.chars // block_chars + 1 for r in lengths.collect()}
+    names, numbers, at = zip(*block_slots(whole_slots(weights, FINE_PERIOD), blocks), strict=True) if (
+        blocks.keys() & weights.keys()) else ((), (), ())
+    schedule = stored(spark.createDataFrame(pa.table({
+        "_source": pa.array(names, pa.string()), "_block": pa.array(numbers, pa.int64()), "slot": pa.array(at, pa.int64())})),
+        "schedule")
     return (
-        placed.withColumn("place", place).join(F.broadcast(schedule), "_source", "left")
-        .withColumn("_turns", F.coalesce("_turns", F.raise_error(F.concat(F.lit("no weight for source "), "_source"))))
-        .withColumn("_block", block)
-        .withColumn("slot", F.expr(f"_block div size(_turns) * {sum(slots.values())}L"
-                                   " + _turns[cast(_block % size(_turns) as int)]"))
+        placed.withColumn("place", place).withColumn("_block", F.expr(f"place div {block_chars}"))
+        .join(schedule, ["_source", "_block"], "left")
+        .withColumn("slot", F.coalesce("slot", F.raise_error(F.concat(F.lit("no weight for source "), "_source"))))
         .select(*columns, "slot", "place"))
 
 

@@ -38,6 +38,16 @@ def test_mixture_follows_weights_and_keeps_every_row(spark):
         places[r.source or ""] = r.place + len(r.text or "")
 
 
+def test_blocks_keep_to_their_exact_weights(spark):
+    weights = {"a": 7000, "b": 2996, "c": 4}
+    rows = [(i, "x", "a" if i < 7000 else "b" if i < 9996 else "c") for i in range(10_000)]
+    found = mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights, block_chars=1).collect()
+    assert len({r.slot for r in found}) == len(found) == 10_000
+    for r in found:
+        share = weights[r.source] / 10_000
+        assert r.place / share - 1.001 <= r.slot <= (r.place + 1) / share + 0.001
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(1, "a", "s")], "doc_id long, text string, source string")
     assert mix(docs.limit(0), {"s": 1}).count() == 0
