@@ -112,16 +112,20 @@ def exact_copies(docs: DataFrame, block_chars: int = BLOCK_CHARS, bucket_bits: i
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each different text, all columns unchanged.
 
-    Ids that occur in several rows are rare; only their rows are compared again.
+    Rows without an id, or with one that occurs in several rows, are rare; only they are compared again.
     """
     found = stored(exact_copies(docs), "exact-copies")
     repeated = stored(found.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL"), "repeated-ids")
-    once = without(without(docs, found.where("NOT kept")), repeated)
-    kept = found.where("kept").join(repeated, "doc_id", "left_semi").select("doc_id", "text_sha256").distinct()
+    once = without(without(docs.where("doc_id IS NOT NULL"), found.where("NOT kept")), repeated)
+
+    def compared(rows: DataFrame) -> DataFrame:
+        return rows.join(repeated, "doc_id", "left_semi").select(*rows.columns).unionByName(rows.where("doc_id IS NULL"))
+
+    kept = compared(found.where("kept")).select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_kept")).distinct()
     sha = F.sha2(normalized(F.col("text")), 256)
     again = (
-        docs.join(repeated, "doc_id", "left_semi").withColumn("_sha", sha)
-        .join(kept.select("doc_id", F.col("text_sha256").alias("_sha")), ["doc_id", "_sha"], "left_semi")
+        compared(docs).withColumn("_sha", sha)
+        .join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_sha") == F.col("_kept")), "left_semi")
         .dropDuplicates(["doc_id", "_sha"]).select(*docs.columns)
     )
     return once.unionByName(again)

@@ -233,6 +233,15 @@ def similar_texts(docs: DataFrame, threshold: float = THRESHOLD, shingle_words:
 
 
 def drop_similar_texts(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` with the row of the smallest doc_id of each class of similar texts."""
+    """``docs`` with the row of the smallest doc_id of each class of similar texts; null ids come last.
+
+    Where ids are missing or occur in several rows, the rows are numbered in the order of their ids first.
+    """
+    if not docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+        numbered = stored(ordered.withColumn("_row", F.monotonically_increasing_id()), "numbered-texts")
+        found = stored(similar_texts(numbered.select(F.col("_row").alias("doc_id"), "text"), threshold), "similar-texts")
+        dropped = stored(found.where("doc_id <> class_id").select(F.col("doc_id").alias("_row")), "dropped-rows")
+        return numbered.join(dropped, "_row", "left_anti").select(*docs.columns)
     found = stored(similar_texts(docs, threshold), "similar-texts")
     return without(docs, found.where("doc_id <> class_id"))

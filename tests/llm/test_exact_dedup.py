@@ -33,7 +33,8 @@ def test_empty_table(spark):
 
 
 def test_one_row_of_each_text_stays(spark):
-    rows = [(1, "a b", "k"), (1, "a b", "k"), (2, "a  b", "m"), (3, "c", None), (3, "d", None), (None, "e", "z")]
+    rows = [(1, "a b", "k"), (1, "a b", "k"), (2, "a  b", "m"), (3, "c", None), (3, "d", None), (None, "e", "z"),
+            (None, "e", "z"), (None, "c", "z")]
     df = spark.createDataFrame(rows, "doc_id long, text string, name string")
     assert sorted(drop_exact_copies(df).collect(), key=str) == sorted(
         [(1, "a b", "k"), (3, "c", None), (3, "d", None), (None, "e", "z")], key=str)

@@ -60,6 +60,13 @@ def test_one_text_of_each_class_stays(spark):
     assert sorted(r.doc_id for r in drop_similar_texts(df).collect()) == sorted({label for _, label, *_ in brute_force(rows)})
 
 
+def test_rows_with_missing_or_repeated_ids_are_told_apart(spark):
+    text, other, third = "a b c d e f g", "q r s t u v w", "h i j k l m n"
+    rows = [(1, text), (2, text + "!"), (2, other), (None, text), (None, third), (None, third + "."), (None, None)]
+    found = drop_similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, (r.text or "").strip(".")) for r in found) == [(0, ""), (0, third), (1, text), (2, other)]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(0, 40)] + [(100, i) for i in range(101, 160)] + [(300, 200), (200, 300), (7, 7)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "node long, label long")).collect()}
