@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galeframe.llm import decontaminate, exact_dedup, host_trust, jaccard_join, main_text, mixture, private_data, quality, repeats, warc
+from galeframe.llm import decontaminate, exact_dedup, host_trust, jaccard_join, main_text, mixture, private_data, quality, repeats, simhash, warc
 from galeframe.llm.storage import shared_path
 
 
@@ -73,3 +73,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page, without navigation, adverts, comments and markup."""
     return main_text.main_texts(read(spark, data_dir, "pages"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents have fingerprints that differ in at most two bits, grouped over such links."""
+    return simhash.near_copies(read(spark, data_dir, "documents").select("doc_id", "text"))
