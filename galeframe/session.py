@@ -56,6 +56,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def file_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host that Spark would use for it, so that other readers find the same files."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(place).toString()
+
+
 def output_root(spark: SparkSession) -> str:
     root = spark.conf.get(OUTPUT_DIR_KEY, None)
     if root:

@@ -3,7 +3,7 @@
 from datetime import datetime, timedelta, timezone
 
 from galeframe.operators.gaps import completed_hours
-from galeframe.sources import csv_files
+from galeframe.sources import csv_files, forecast_files
 
 T0 = datetime(2024, 3, 1, tzinfo=timezone.utc)
 HOURLY = "station_id BIGINT, ts TIMESTAMP, wind_speed DOUBLE, wind_direction DOUBLE, pressure DOUBLE, temperature DOUBLE, humidity DOUBLE"
@@ -39,3 +39,23 @@ def test_csv_round_trip_keeps_every_value(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert back == df.orderBy("station_id").collect()
+
+
+def test_file_names_keep_site_and_minute(spark, tmp_path):
+    sites = ["Plain", "plain", "two words", "under_score_20240101_0000", "a-b", "Ærø ✓", "100%/~+*", "", " ", "line\nbreak", "a.csv"]
+    rows = [(site, at(k % 3), 10 * k + run, 7, at(30), h, None if h == 2 else 0.1 + 0.2)
+            for k, site in enumerate(sites) for run in (0, 1) for h in (1, 2)]
+    df = spark.createDataFrame(rows, "site STRING, issued_at TIMESTAMP, " + forecast_files.CONTENT)
+    folder = tmp_path / "forecasts"
+    manifest = forecast_files.write_forecast_files(df, str(folder)).collect()
+    assert len({r.file for r in manifest}) == len(sites) and {r.rows for r in manifest} == {4}
+    assert {f.name for f in folder.glob("*.csv")} == {r.file for r in manifest}
+    for stray in ("notes.csv", "forecast_x_2024_0100.csv", "forecast_x_20249999_0100.csv", "forecast_x~zz_20240101_0100.csv"):
+        (folder / stray).write_text("run_id,station_id,valid_at,hour_ahead,wind_speed_ms\n")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        back = forecast_files.read_forecast_files(spark, str(folder)).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert sorted(back) == sorted(df.collect())
