@@ -23,7 +23,7 @@ def test_scoring_uses_the_saved_scaling(spark, data_root, monkeypatch):
 
 
 def test_leaf_budget():
-    assert 2 ** models.BOOSTED_LEAVES["maxDepth"] <= models.LEAF_BUDGET
+    assert models.BOOSTED_LEAVES.leaves <= 31
 
 
 def test_newest_issue_replaces_older_ones(spark):
