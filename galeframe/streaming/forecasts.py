@@ -1,41 +1,73 @@
 """Fresh persistence forecasts from the observation stream.
 
-Every micro-batch is merged into the latest-delivery table (as in the
-ingest stream); then the stations the batch touched get a new 24-hour
-forecast from their current cleaned, gap-filled series, merged into the
-issued-forecast table keyed by (station_id, origin, hour_ahead).  Run it
-with ``processing_time="6 hours"`` for the schedule or ``available_now``
-on demand.
+Each station's last hours live in the stream's state, so a micro-batch costs what arrived in it,
+however long the history is.  A station that it touches gets a new 24-hour forecast from its
+cleaned, gap-filled wind; late and corrected rows within the kept hours count too.  Forecasts are
+appended to a table with exactly-once writes, and the newest issue of each is the valid one.  Run
+it with ``processing_time="6 hours"`` for the schedule or ``available_now`` on demand.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from galeframe.operators.gaps import interpolate_measures
-from galeframe.plans.forecasting import persistence_forecasts
+from galeframe.functions.scalar import KMH_PER_MS, wind_category
+from galeframe.plans.forecasting import HORIZON, LOOKBACK
 from galeframe.session import checkpoint_dir, ensure_utc
-from galeframe.sources.observations import MEASURES
-from galeframe.sources.store import upsert_partitions
+from galeframe.sources.observations import validated
 from galeframe.sources.tables import SCHEMAS
-from galeframe.streaming import observations as OBS
 
 ISSUED = "issued_forecasts"
+# Wind is filled between known hours no further apart than this.
+KEPT_HOURS = 14 * 24
+STATE = "first BIGINT, hours ARRAY<BIGINT>, winds ARRAY<DOUBLE>, received ARRAY<BIGINT>, issues BIGINT"
+ISSUE = "station_id BIGINT, origin_hour BIGINT, hour_ahead INT, wind_speed_ms DOUBLE, issued_batch BIGINT"
+
+
+def _latest(rows: pd.DataFrame) -> pd.DataFrame:
+    return rows.sort_values(["hour", "received"], kind="stable").drop_duplicates("hour", keep="last")
+
+
+def _issue(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Merge a station's new hours into its state and repeat its last day as the forecast."""
+    first, hours, winds, received, issues = state.get if state.exists else (None, [], [], [], 0)
+    known = pd.DataFrame({"hour": np.array(hours, np.int64), "wind": np.array(winds, float), "received": np.array(received, np.int64)})
+    for batch in batches:
+        known = _latest(pd.concat([known, batch[["hour", "wind", "received"]]], ignore_index=True))
+        earliest = int(batch["hour"].min())
+        first = earliest if first is None else min(first, earliest)
+        known = known[known["hour"] > known["hour"].max() - KEPT_HOURS]
+    last = int(known["hour"].max())
+    winds = [None if np.isnan(w) else float(w) for w in known["wind"]]
+    state.update((first, known["hour"].tolist(), winds, known["received"].tolist(), issues + 1))
+    measured = known[known["wind"].notna()]
+    if last - first + 1 >= LOOKBACK and len(measured):
+        day = np.interp(np.arange(last - HORIZON + 1, last + 1), measured["hour"], measured["wind"])
+        yield pd.DataFrame({"station_id": key[0], "origin_hour": last, "hour_ahead": np.arange(1, HORIZON + 1, dtype=np.int32),
+                            "wind_speed_ms": day, "issued_batch": issues + 1})
 
 
-def issue_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str) -> None:
-    OBS.merge_batch(spark, batch, batch_id, state_dir)
-    touched = batch.select("station_id").distinct()
-    grid = OBS.cleaned_grid(spark, state_dir).join(touched, "station_id", "left_semi")
-    series = interpolate_measures(grid.select("station_id", "ts", *MEASURES))
-    issued = persistence_forecasts(series).withColumn("issued_date", F.to_date("origin")).withColumn(
-        "issued_batch", F.lit(batch_id).cast("long"))
-    upsert_partitions(spark, issued, f"{state_dir}/{ISSUED}", "issued_date", newest_issue)
+def forecasts_of(observations: DataFrame) -> DataFrame:
+    """Forecasts issued from a stream of raw observations; ``issued_batch`` counts the issues of a station."""
+    rows = observations.select("station_id", F.expr("unix_seconds(ts) div 3600").alias("hour"), validated("wind_speed").alias("wind"),
+                               F.unix_micros("received_at").alias("received"))
+    issued = rows.groupBy("station_id").applyInPandasWithState(_issue, ISSUE, STATE, "append", GroupStateTimeout.NoTimeout)
+    at = lambda hour: F.timestamp_seconds(hour * 3600)
+    speed = F.col("wind_speed_ms")
+    return issued.select(
+        "station_id", at(F.col("origin_hour")).alias("origin"), "hour_ahead",
+        at(F.col("origin_hour") + F.col("hour_ahead")).alias("valid_at"), "wind_speed_ms",
+        (speed * KMH_PER_MS).alias("wind_speed_kmh"), wind_category(speed).alias("category"), "issued_batch")
 
 
 def newest_issue(df: DataFrame) -> DataFrame:
-    """Of forecasts for one station, origin and lead, the one of the latest micro-batch."""
+    """Of forecasts for one station, origin and lead, the one issued last."""
     keys = ["station_id", "origin", "hour_ahead"]
     row = F.max_by(F.struct(*df.columns), "issued_batch").alias("row")
     return df.groupBy(*keys).agg(row).select("row.*")
@@ -43,15 +75,17 @@ def newest_issue(df: DataFrame) -> DataFrame:
 
 def start_forecasts(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_location: str | None = None,
                     available_now: bool = True, processing_time: str | None = None, max_files_per_trigger: int = 1):
+    """Start the forecast stream over files landing in ``landing_dir``; returns the StreamingQuery."""
     ensure_utc(spark)
     checkpoint_location = checkpoint_location or f"{checkpoint_dir(spark)}/stream-forecasts"
-    source = (spark.readStream.schema(SCHEMAS["weather_obs"]).option("maxFilesPerTrigger", max_files_per_trigger).option("recursiveFileLookup", "true")
-              .parquet(landing_dir))
-    writer = source.writeStream.foreachBatch(lambda df, bid: issue_batch(spark, df, bid, state_dir)).option(
+    source = (spark.readStream.schema(SCHEMAS["weather_obs"]).option("maxFilesPerTrigger", max_files_per_trigger)
+              .option("recursiveFileLookup", "true").parquet(landing_dir))
+    writer = forecasts_of(source).writeStream.format("parquet").option("path", f"{state_dir}/{ISSUED}").option(
         "checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
 def issued(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{state_dir}/{ISSUED}").drop("issued_date", "issued_batch")
+    """The valid forecast of every station and origin."""
+    return newest_issue(spark.read.parquet(f"{state_dir}/{ISSUED}")).drop("issued_batch")
