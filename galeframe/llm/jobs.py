@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from galeframe.llm import decontaminate, exact_dedup, host_trust, jaccard_join, main_text, mixture, private_data, quality, repeats, simhash, warc
 from galeframe.llm.storage import shared_path
+from galeframe.session import file_uri
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,8 +54,7 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages as WARC archives to a new shared folder and list the records read back from them."""
-    folder = shared_path(spark, "warc")
-    folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
+    folder = file_uri(spark, shared_path(spark, "warc"))
     warc.write_archive(read(spark, data_dir, "pages"), folder)
     return warc.read_archive(spark, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")

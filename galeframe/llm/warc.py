@@ -101,15 +101,27 @@ def _write(folder: str, file_bytes: int):
     return run
 
 
+def file_name(first_page: int | None, last_page: int | None, number: int) -> str:
+    """Name of the file that holds the pages of a range; ``number`` counts the files of one task."""
+    first, last = ("none" if page is None else f"{page:020d}" for page in (first_page, last_page))
+    return f"pages-{first}-{last}-{number:05d}.warc.gz"
+
+
 def _rename(folder: str):
+    """Give files their final names.  A repeated task finds its files renamed; two files with one name are an error."""
     def run(batches):
         where, root = fs.FileSystem.from_uri(folder)
         for batch in batches:
             rows = batch.to_pylist()
             for row in rows:
-                row["file"] = f"pages-{row['first_page'] or 0:020d}-{row['last_page'] or 0:020d}-{row['number']:05d}.warc.gz"
-                if where.get_file_info(f"{root}/{row['file']}").type == fs.FileType.NotFound:
-                    where.move(f"{root}/{row['written']}", f"{root}/{row['file']}")
+                row["file"] = file_name(row["first_page"], row["last_page"], row["number"])
+                written, final = where.get_file_info([f"{root}/{row['written']}", f"{root}/{row['file']}"])
+                if written.type != fs.FileType.NotFound:
+                    if final.type != fs.FileType.NotFound:
+                        raise FileExistsError(f"two archives would be called {row['file']}")
+                    where.move(written.path, final.path)
+                elif final.type == fs.FileType.NotFound:
+                    raise FileNotFoundError(f"the archive {row['file']} was written but is missing")
                 del row["written"], row["number"]
             yield pa.RecordBatch.from_pylist(rows, pa.schema(
                 [("file", pa.string()), *((c, pa.int64()) for c in ("first_page", "last_page", "records", "bytes"))]))

@@ -35,3 +35,17 @@ def test_empty_table_and_size_limit(spark, tmp_path):
     assert read_archive(spark, f"file://{tmp_path}/none").count() == 0
     write_archive(pages, f"file://{tmp_path}/some", least_bytes=3)
     assert [r.record_type for r in read_archive(spark, f"file://{tmp_path}/some").collect()] == ["response"] * 3
+
+
+def test_ranges_of_missing_and_zero_ids_keep_their_files(spark, tmp_path):
+    """Each range has its own task here, so a null id, 0 and others end up in different files."""
+    rows = [(page, "u", f"{page}-{k}") for page in (None, 0, *range(1, 41)) for k in range(40 if not page else 1)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        manifest = write_archive(pages, f"file://{tmp_path}/odd").collect()
+        found = read_archive(spark, f"file://{tmp_path}/odd").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len({r.file for r in manifest}) == len(manifest) > 2
+    assert sorted(r.payload.decode() for r in found) == sorted(html for _, _, html in rows)
