@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from galeframe.llm.storage import stored
 
 DAMPING = 0.85
-ROUNDS = 10
+SETTLED = 0.01
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 
@@ -64,11 +64,13 @@ def host_links(pages: DataFrame) -> DataFrame:
     return both.where("source <> '' AND target <> '' AND source <> target").distinct()
 
 
-def propagate(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def propagate(links: DataFrame, seeds: DataFrame, rounds: int | None = None, settled: float = SETTLED) -> DataFrame:
     """Trust and distrust of every host reached (host, trust, distrust).
 
     ``seeds`` holds host and kind ('trust' or 'distrust'), each pair once; the
-    seeds of a kind share its weight.
+    seeds of a kind share its weight.  Scores pass along one more link in each round, until no
+    score changes by more than the share ``settled`` of itself; a newly reached host changes by all
+    of it, so hosts at any distance are reached.  ``rounds`` ends this sooner.
     """
     edges = links.withColumn("kind", F.lit("trust")).unionByName(links.select(
         F.col("target").alias("source"), F.col("source").alias("target"), F.lit("distrust").alias("kind")))
@@ -76,18 +78,23 @@ def propagate(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataF
     degree = stored(edges.groupBy("kind", "source").agg((DAMPING / F.count("*")).alias("share")), "host-degrees")
     totals = seeds.groupBy("kind").agg((1 / F.count("*")).alias("score"))
     start = stored(seeds.join(totals, "kind"), "host-seeds")
-    ranks = start
-    for _ in range(rounds):
+    ranks, done = start, 0
+    while done != rounds:
         sent = ranks.join(degree, (ranks.kind == degree.kind) & (ranks.host == degree.source)).select(
             degree.kind, degree.source, (F.col("score") * F.col("share")).alias("score"))
         got = sent.join(edges, ["kind", "source"]).select(F.col("target").alias("host"), "kind", "score")
         base = start.select("host", "kind", (F.col("score") * (1 - DAMPING)).alias("score"))
-        ranks = stored(got.unionByName(base).groupBy("host", "kind").agg(F.sum("score").alias("score")), "host-ranks")
+        before = ranks.select("host", "kind", F.lit(0.0).alias("score"), F.col("score").alias("before"))
+        parts = got.unionByName(base).withColumn("before", F.lit(0.0)).unionByName(before)
+        ranks = stored(parts.groupBy("host", "kind").agg(F.sum("score").alias("score"), F.sum("before").alias("before")), "host-ranks")
+        done += 1
+        if ranks.where(F.abs(F.col("score") - F.col("before")) > settled * F.col("score")).isEmpty():
+            break
     score = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
     return ranks.groupBy("host").agg(score("trust"), score("distrust"))
 
 
-def judge_urls(pages: DataFrame, rules: list[Rule] = RULES, margin: float = 1.0, rounds: int = ROUNDS) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: list[Rule] = RULES, margin: float = 1.0, rounds: int | None = None) -> DataFrame:
     """Verdict on every row of ``pages`` (page_id, url, html).
 
     Returns page_id, host, path, rule, verdict, trust and distrust.  A host with
