@@ -137,12 +137,23 @@ def stability_columns() -> list[Column]:
 
 
 def station_low_pressure(series: DataFrame) -> DataFrame:
-    """Per station, the lower quartile of pressure over all its hours (``_p25``).
+    """Per station, the lower quartile of pressure over all its hours (``_p25``), interpolated between ranks.
 
-    An aggregate, not a whole-station window: partial aggregation merges
-    value counts, so the station's rows are never sorted in one task.
+    Equal pressures are counted first, so a station's rows never meet in one task.  Its different
+    values are then counted up in sorted order, which spills to disk and needs no memory of its own.
     """
-    return series.groupBy(KEY).agg(F.percentile("pressure", LOW_PRESSURE_QUANTILE).alias("_p25"))
+    p = F.col("pressure")
+    counts = series.filter(p.isNotNull()).groupBy(KEY, "pressure").agg(F.count("*").alias("_n"))
+    station = Window.partitionBy(KEY).orderBy("pressure")
+    ranked = counts.select(
+        KEY, "pressure", F.sum("_n").over(station).alias("_upto"),
+        ((F.sum("_n").over(station.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) - 1)
+         * LOW_PRESSURE_QUANTILE).alias("_rank"))
+    below, above = F.floor("_rank"), F.ceil("_rank")
+    at = lambda rank: F.min(F.when(F.col("_upto") > rank, p))
+    found = ranked.groupBy(KEY).agg(at(below).alias("_low"), at(above).alias("_high"), F.max("_rank").alias("_rank"))
+    between = (above - F.col("_rank")) * F.col("_low") + (F.col("_rank") - below) * F.col("_high")
+    return found.select(KEY, F.when(F.col("_low") == F.col("_high"), F.col("_low")).otherwise(between).alias("_p25"))
 
 
 def extreme_flag_columns() -> list[Column]:

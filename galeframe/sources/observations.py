@@ -59,6 +59,30 @@ def kept_observations(raw: DataFrame) -> DataFrame:
     return latest.select("station_id", "site", "ts", *[validated(m) for m in MEASURES], "received_at")
 
 
+def recent_deliveries(raw: DataFrame, until: Column, hours: int, filled_over: int = 14 * 24) -> DataFrame:
+    """Deliveries up to ``until`` that decide the last ``hours`` of every station, gaps filled from earlier hours included.
+
+    Features of an hour compare all stations, so the span is the same for all: it begins ``hours`` and
+    ``filled_over`` before the newest hour of the station that stopped first.  It is found from two columns;
+    where ``raw`` is partitioned by ``date``, only the dates of the span are read after that.  Should an
+    older station lack a known value in the first ``filled_over`` hours, a gap may reach back further, and all is kept.
+    """
+    seen = raw.filter(F.col("ts") <= until)
+    spans = seen.groupBy("station_id").agg(F.min("ts").alias("oldest"), F.max("ts").alias("newest"))
+    first = F.min("newest") - F.make_dt_interval(F.lit(0), F.lit(hours + filled_over))
+    start = spans.agg(F.unix_micros(first)).first()[0]
+    if start is None:
+        return seen
+    first = F.timestamp_micros(F.lit(start))
+    near = seen.filter(F.col("ts") >= first)
+    if "date" in raw.columns:
+        near = near.filter(F.col("date") >= F.to_date(first))
+    known = near.filter(F.col("ts") < first + F.make_dt_interval(F.lit(0), F.lit(filled_over))).groupBy("station_id").agg(
+        *[F.count(validated(m)).alias(m) for m in MEASURES]).filter(" AND ".join(f"{m} > 0" for m in MEASURES))
+    older = spans.filter(F.col("oldest") < first)
+    return near if older.join(known, "station_id", "left_anti").isEmpty() else seen
+
+
 def hourly_grid_from_kept(kept: DataFrame) -> DataFrame:
     """Complete hourly grid per station from its first to its last kept hour."""
     bounds = kept.groupBy("station_id").agg(
