@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from galeframe.llm.storage import packed, unpacked
 from galeframe.llm.words import ngrams, small_batches, words_of
 
 LEAST_MATCH = 5
@@ -147,4 +148,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_COVER
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` that cover no benchmark item, columns unchanged."""
-    return find_leaks(docs, benchmark).where(F.size("leaks") == 0).select(*docs.columns)
+    clean = find_leaks(packed(docs, ["text"]), benchmark).where(F.size("leaks") == 0)
+    return unpacked(clean, docs.columns, ["text"])

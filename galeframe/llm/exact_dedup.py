@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from galeframe.llm.storage import stored, without
+from galeframe.llm.storage import packed, stored, unpacked, without
 
 BLOCK_CHARS = 8192
 BUCKET_BITS = 48
@@ -114,6 +114,7 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
 
     Rows without an id, or with one that occurs in several rows, are rare; only they are compared again.
     """
+    columns, docs = docs.columns, packed(docs, ["doc_id", "text"])
     found = stored(exact_copies(docs), "exact-copies")
     repeated = stored(found.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL"), "repeated-ids")
     once = without(without(docs.where("doc_id IS NOT NULL"), found.where("NOT kept")), repeated)
@@ -128,4 +129,4 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
         .join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_sha") == F.col("_kept")), "left_semi")
         .dropDuplicates(["doc_id", "_sha"]).select(*docs.columns)
     )
-    return once.unionByName(again)
+    return unpacked(once.unionByName(again), columns, ["doc_id", "text"])

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galeframe.llm.components import components
-from galeframe.llm.storage import stored, without
+from galeframe.llm.storage import packed, stored, unpacked, without
 from galeframe.llm.words import mix, ngrams, small_batches, words_of
 
 SHINGLE_WORDS = 5
@@ -238,10 +238,10 @@ def drop_similar_texts(docs: DataFrame, threshold: float = THRESHOLD) -> DataFra
     Where ids are missing or occur in several rows, the rows are numbered in the order of their ids first.
     """
     if not docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
-        ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+        ordered = packed(docs, ["doc_id", "text"]).orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
         numbered = stored(ordered.withColumn("_row", F.monotonically_increasing_id()), "numbered-texts")
         found = stored(similar_texts(numbered.select(F.col("_row").alias("doc_id"), "text"), threshold), "similar-texts")
         dropped = stored(found.where("doc_id <> class_id").select(F.col("doc_id").alias("_row")), "dropped-rows")
-        return numbered.join(dropped, "_row", "left_anti").select(*docs.columns)
+        return unpacked(numbered.join(dropped, "_row", "left_anti"), docs.columns, ["doc_id", "text"])
     found = stored(similar_texts(docs, threshold), "similar-texts")
     return without(docs, found.where("doc_id <> class_id"))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from galeframe.llm.storage import stored
+from galeframe.llm.storage import packed, stored, unpacked
 
 BLOCK_CHARS = 1 << 18
 PERIOD = 1000
@@ -90,9 +90,10 @@ def mix(docs: DataFrame, weights: dict[str, float], block_chars: int = BLOCK_CHA
     """
     spark = docs.sparkSession
     columns = [c for c in docs.columns if c not in ("slot", "place")]
-    rows = docs.select(*columns, F.coalesce("source", F.lit("")).alias("_source"),
-                       F.coalesce(F.length("text"), F.lit(0)).alias("_chars"),
-                       F.xxhash64("doc_id", "text").alias("_order"))
+    used = ["doc_id", "text", "source"]
+    rows = packed(docs.select(*columns), used).select(
+        "*", F.coalesce("source", F.lit("")).alias("_source"), F.coalesce(F.length("text"), F.lit(0)).alias("_chars"),
+        F.xxhash64("doc_id", "text").alias("_order"))
     buckets = max(1, docs.count() // bucket_rows)
     rows = rows.withColumn("_bucket", F.pmod("_order", F.lit(buckets)))
     totals = stored(rows.groupBy("_source", "_bucket").agg(F.sum("_chars").alias("_before")), "source-lengths")
@@ -111,11 +112,11 @@ def mix(docs: DataFrame, weights: dict[str, float], block_chars: int = BLOCK_CHA
     schedule = stored(spark.createDataFrame(pa.table({
         "_source": pa.array(names, pa.string()), "_block": pa.array(numbers, pa.int64()), "slot": pa.array(at, pa.int64())})),
         "schedule")
-    return (
+    mixed = (
         placed.withColumn("place", place).withColumn("_block", F.expr(f"place div {block_chars}"))
         .join(schedule, ["_source", "_block"], "left")
-        .withColumn("slot", F.coalesce("slot", F.raise_error(F.concat(F.lit("no weight for source "), "_source"))))
-        .select(*columns, "slot", "place"))
+        .withColumn("slot", F.coalesce("slot", F.raise_error(F.concat(F.lit("no weight for source "), "_source")))))
+    return unpacked(mixed, columns, used, ["slot", "place"])
 
 
 def in_mixture_order(mixed: DataFrame) -> DataFrame:

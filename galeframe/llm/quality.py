@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from galeframe.llm.storage import packed, unpacked
 from galeframe.llm.words import small_batches, words_of
 
 FEATURES = 1 << 18
@@ -168,4 +169,5 @@ def grade(docs: DataFrame, grader: Grader) -> DataFrame:
 
 def keep_top_grade(docs: DataFrame, grader: Grader, least: float = LEAST_PROBABILITY) -> DataFrame:
     """``docs`` that have the top grade with a probability of ``least`` or more, columns unchanged."""
-    return grade(docs, grader).where(F.col("top_probability") >= least).select(*docs.columns)
+    graded = grade(packed(docs, ["text"]), grader).where(F.col("top_probability") >= least)
+    return unpacked(graded, docs.columns, ["text"])

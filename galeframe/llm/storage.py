@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TEXT_COLUMNS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 
@@ -29,6 +30,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def packed(df: DataFrame, used: list[str]) -> DataFrame:
+    """Columns ``used`` of ``df``, and ``rest`` with all others, so that no name can clash with columns added later."""
+    others = [F.col(f"`{c}`") for c in df.columns if c not in used]
+    return df.select(*used, (F.struct(*others) if others else F.struct(F.lit(None).cast("int").alias("none"))).alias("rest"))
+
+
+def unpacked(df: DataFrame, columns: list[str], used: list[str], added: list[str] | None = None) -> DataFrame:
+    """The original ``columns`` of a table that was ``packed`` with ``used``, then the columns ``added`` since."""
+    return df.select(*(F.col(c) if c in used else F.col("rest")[c].alias(c) for c in columns), *(added or []))
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose ``doc_id`` is not in ``dropped``; rows with a null id stay.
 
