@@ -1,35 +1,38 @@
 """Personal data in texts: identifiers by pattern, revealing terms by corpus statistics.
 
 Email and IP addresses, payment cards and phone numbers are found by pattern.  They
-are the protected entities.  Words near them may still give them away after they are
-masked.  How strongly a term reveals an entity is its pointwise mutual information
-with the entity, as a share of the entity's information content:
+are the protected entities.  Other words may still give them away after they are
+masked, such as a name that occurs only in texts with one address.  How strongly a
+term reveals an entity is their pointwise mutual information over whole texts, as a
+share of the entity's information content:
 
     log(n(e, t) N / (n(e) n(t))) / log(N / n(e))
 
-A share of 1 means that the term occurs nowhere else.  n(e, t) and n(e) count
-different surroundings, so copies of a text are one piece of evidence; n(t) counts
-documents.  Terms above a threshold are generalised, near certain ones removed.
+A share of 1 means that the term occurs nowhere else.  n(e, t) and n(e) count texts
+that differ in their sketch, the smallest hash of their shingles, so copies and near
+copies are one piece of evidence; n(t) counts documents.  Terms above a threshold are
+marked wherever they stand, also in documents without the entity.  They are
+generalised, near certain ones removed.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galeframe.llm.storage import stored
-from galeframe.llm.words import small_batches, words_of
+from galeframe.llm.storage import packed, stored, unpacked
+from galeframe.llm.words import ngrams, small_batches, words_of
 
 KINDS = ["email", "ip", "card", "phone", "term"]
 DISCLOSURE, CERTAIN = 0.8, 0.95
-LEAST_CONTEXTS = 3
-NEAR_CHARS = 40
+LEAST_TEXTS = 3
+SKETCH_WORDS = 8
+FILTER_BITS, BUCKET_BITS = 1 << 22, 1 << 15
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -81,32 +84,35 @@ def _number(text: str) -> int:
 
 
 SPAN = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("stop", pa.int32())])
-NEAR = pa.struct([("entity", pa.int64()), ("context", pa.int64()), ("term", pa.int64()), ("start", pa.int32()), ("stop", pa.int32())])
+
+
+def _outside(text: str, spans: list[tuple[int, int, int]]) -> str:
+    """``text`` with its identifiers blanked."""
+    out, at = [], 0
+    for start, _, end in spans:
+        out.append(text[at:start])
+        at = max(at, end)
+    return " ".join([*out, text[at:]])
 
 
 def _find(batches):
+    """Identifiers of each text; of texts that have some also a sketch and the different words outside them."""
     for batch in small_batches(batches):
-        base, near, terms = [], [], []
-        for text in batch["text"].to_pylist():
-            text = text or ""
-            spans, around = identifiers(text), []
-            for start, _, end in spans:
-                entity, low, high = _number(text[start:end]), max(0, start - NEAR_CHARS), min(len(text), end + NEAR_CHARS)
-                context = zlib.crc32(text[low:high].encode())
-                for m in TERM.finditer(text, low, high):
-                    whole = (m.start() > low or low == 0) and (m.end() < high or high == len(text))
-                    if whole and len(m[0]) > 2 and all(m.end() <= s or m.start() >= e for s, _, e in spans):
-                        around.append({"entity": entity, "context": context, "start": m.start(), "stop": m.end()})
-                        terms.append(m[0])
-            base.append([{"start": s, "kind": k, "stop": e} for s, k, e in spans])
-            near.append(around)
-        hashes = iter(words_of(pa.array(terms, pa.string())).hashes.view(np.int64).tolist())
-        for row in near:
-            for x in row:
-                x["term"] = next(hashes)
+        texts = [text or "" for text in batch["text"].to_pylist()]
+        base = [identifiers(text) for text in texts]
+        words = words_of(pa.array([_outside(t, x) if x else "" for t, x in zip(texts, base)], pa.string()))
+        shingles, bounds = ngrams(words.hashes, words.bounds, SKETCH_WORDS)
+        sketches, terms = [], []
+        for a, b, first, last in zip(words.bounds[:-1], words.bounds[1:], bounds[:-1], bounds[1:]):
+            own = words.hashes[a:b]
+            sketches.append(shingles[first:last].min() if first < last else own.sum(dtype=np.uint64))
+            terms.append(np.unique(own[words.ends[a:b] - words.starts[a:b] > 2]).view(np.int64))
         yield pa.RecordBatch.from_arrays(
-            [batch["row_id"], batch["doc_id"], pa.array(base, pa.list_(SPAN)), pa.array(near, pa.list_(NEAR))],
-            ["row_id", "doc_id", "base", "near"])
+            [batch["doc_id"], batch["key"], pa.array([[{"start": s, "kind": k, "stop": e} for s, k, e in x] for x in base], pa.list_(SPAN)),
+             pa.array(np.array(sketches, np.uint64).view(np.int64)),
+             pa.array([sorted({_number(t[s:e]) for s, _, e in x}) for t, x in zip(texts, base)], pa.list_(pa.int64())),
+             pa.array(terms, pa.list_(pa.int64()))],
+            ["doc_id", "key", "base", "sketch", "entities", "terms"])
 
 
 def _document_counts(batches):
@@ -130,44 +136,102 @@ def _document_counts(batches):
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["term", "docs"])
 
 
-def revealing_terms(near: DataFrame, docs: DataFrame, disclosure: float = DISCLOSURE,
-                    least_contexts: int = LEAST_CONTEXTS) -> DataFrame:
+def revealing_terms(found: DataFrame, docs: DataFrame, disclosure: float = DISCLOSURE,
+                    least_texts: int = LEAST_TEXTS) -> DataFrame:
     """Pairs (entity, term) at or above ``disclosure``, with that share.
 
-    ``near`` holds entity, term and context for every term near an entity.  A pair
-    needs ``least_contexts`` different surroundings.
+    ``found`` holds key, sketch, entities and terms of every text with an entity.
+    A pair needs ``least_texts`` texts with different sketches.  Words too frequent to
+    reveal an entity, even if they stood in all its texts, are never paired with it.
     """
-    contexts = near.select("entity", "term", "context").distinct()
-    pairs = stored(contexts.groupBy("entity", "term").agg(F.count("*").alias("both")).where(
-        F.col("both") >= least_contexts), "entity-terms")
-    entities = near.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("own"))
-    wanted = stored(pairs.select("term").distinct(), "candidate-terms")
-    counts = docs.select("text").mapInArrow(_document_counts, "term long, docs long").join(
-        wanted, "term", "left_semi").groupBy("term").agg(F.sum("docs").alias("docs"))
     total = F.lit(float(docs.count() + 1))
-    share = F.log(F.col("both") * total / (F.col("own") * F.greatest("docs", "both"))) / F.log(total / F.col("own"))
-    return pairs.join(counts, "term").join(entities, "entity").where("own < " + str(docs.count() + 1)).select(
-        "entity", "term", share.alias("disclosure")).where(F.col("disclosure") >= disclosure)
+    entities = found.select("key", "sketch", F.explode("entities").alias("entity")).distinct()
+    known = stored(entities.groupBy("entity").agg(F.countDistinct("sketch").alias("own")).where(
+        F.col("own") >= least_texts), "known-entities")
+    entities = stored(entities.join(known, "entity"), "entities")
+    terms = found.join(entities.select("key").distinct(), "key", "left_semi").select(
+        "key", "sketch", F.explode("terms").alias("term")).distinct()
+    wanted = stored(terms.groupBy("term").agg(F.countDistinct("sketch").alias("texts")).where(
+        F.col("texts") >= least_texts).select("term"), "candidate-terms")
+    counts = stored(docs.select("text").mapInArrow(_document_counts, "term long, docs long").join(
+        wanted, "term", "left_semi").groupBy("term").agg(F.sum("docs").alias("docs")), "term-counts")
+    possible = F.log(total / F.col("docs")) >= disclosure * F.log(total / F.col("own")) - 1e-9
+    pairs = terms.drop("sketch").join(counts, "term").join(entities, "key").where(possible).groupBy(
+        "entity", "term", "own", "docs").agg(F.countDistinct("sketch").alias("both")).where(F.col("both") >= least_texts)
+    share = F.log(F.col("both") * total / (F.col("own") * F.col("docs"))) / F.log(total / F.col("own"))
+    return pairs.select("entity", "term", share.alias("disclosure")).where(F.col("disclosure") >= disclosure)
+
+
+def _filter_of(terms: DataFrame) -> np.ndarray:
+    """Which values the lowest 22 bits of the terms take: half a megabyte, however many terms there are."""
+    low = F.pmod("term", F.lit(FILTER_BITS))
+    rows = terms.groupBy(F.expr(f"pmod(term, {FILTER_BITS}) div {BUCKET_BITS}").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.pmod(low, F.lit(BUCKET_BITS))).alias("bits")).collect()
+    out = np.zeros((FILTER_BITS // BUCKET_BITS, BUCKET_BITS // 8), np.uint8)
+    for row in rows:
+        out[row.bucket] = np.frombuffer(row.bits, np.uint8)
+    return np.unpackbits(out.ravel(), bitorder="little").astype(bool)
+
+
+def _occurrences(spark: SparkSession, terms: DataFrame):
+    """Places of all words that pass the filter of ``terms``, outside identifiers."""
+    shared = spark.sparkContext.broadcast(np.packbits(_filter_of(terms)))
+
+    def run(batches):
+        likely = np.unpackbits(shared.value).astype(bool)
+        for batch in small_batches(batches):
+            words = words_of(batch["text"])
+            hits = np.concatenate(([0], np.cumsum(likely[words.hashes & np.uint64(FILTER_BITS - 1)])))
+            for k in np.flatnonzero(hits[words.bounds[1:]] > hits[words.bounds[:-1]]).tolist():
+                text = batch["text"][k].as_py()
+                places = [(m.start(), m.end()) for m in TERM.finditer(text)]
+                hashes = words_of(pa.array([text[a:b] for a, b in places], pa.string())).hashes
+                base, at = identifiers(text), 0
+                out = []
+                for i in np.flatnonzero(likely[hashes & np.uint64(FILTER_BITS - 1)]).tolist():
+                    start, stop = places[i]
+                    while at < len(base) and base[at][2] <= start:
+                        at += 1
+                    if all(e <= start or s >= stop for s, _, e in base[at:at + len(KINDS)]):
+                        out.append(i)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([batch[c][k].as_py()] * len(out), pa.int64()) for c in ("doc_id", "key")]
+                    + [pa.array(hashes.view(np.int64)[out]), *(pa.array([places[i][side] for i in out], pa.int32()) for side in (0, 1))],
+                    ["doc_id", "key", "term", "start", "stop"])
+    return run
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Rows with one id and one text have one key; they hold the same personal data."""
+    return docs.withColumn("key", F.xxhash64("text"))
+
+
+def _spans(docs: DataFrame, disclosure: float, least_texts: int) -> DataFrame:
+    source = _keyed(docs.select("doc_id", "text"))
+    found = stored(source.mapInArrow(
+        _find, "doc_id long, key long, base array<struct<start: int, kind: int, stop: int>>, "
+               "sketch long, entities array<long>, terms array<long>"), "identifiers")
+    revealing = stored(revealing_terms(found.where("size(entities) > 0"), docs, disclosure, least_texts).groupBy("term").agg(
+        F.max("disclosure").alias("disclosure")), "revealing-terms")
+    places = source.mapInArrow(_occurrences(docs.sparkSession, revealing), "doc_id long, key long, term long, start int, stop int")
+    terms = stored(places.join(revealing, "term").groupBy("doc_id", "key", "start", "stop").agg(
+        F.max("disclosure").alias("disclosure")).groupBy("doc_id", "key").agg(F.sort_array(F.collect_list(
+            F.struct("start", F.lit(4).alias("kind"), "stop", "disclosure"))).alias("terms")), "term-spans")
+    none = F.array().cast(terms.schema["terms"].dataType)
+    terms = terms.withColumnsRenamed({"doc_id": "other_id", "key": "other_key"})
+    same = F.col("doc_id").eqNullSafe(F.col("other_id")) & (F.col("key") == F.col("other_key"))
+    return found.select("doc_id", "key", "base").join(terms, same, "left").select(
+        "doc_id", "key", "base", F.coalesce("terms", none).alias("terms"))
 
 
-def private_spans(docs: DataFrame, disclosure: float = DISCLOSURE, least_contexts: int = LEAST_CONTEXTS) -> DataFrame:
+def private_spans(docs: DataFrame, disclosure: float = DISCLOSURE, least_texts: int = LEAST_TEXTS) -> DataFrame:
     """Personal data of every row of ``docs`` (doc_id, text), in code points.
 
     Returns doc_id, base (identifiers) and terms (revealing words), arrays of
     start, kind (a place in ``KINDS``) and stop; terms also have their disclosure.
     Null and empty texts have none.  Other columns are not read.
     """
-    source = docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", "text")
-    found = stored(source.mapInArrow(
-        _find, "row_id long, doc_id long, base array<struct<start: int, kind: int, stop: int>>, "
-               "near array<struct<entity: long, context: long, term: long, start: int, stop: int>>"), "identifiers")
-    near = found.select("row_id", F.inline("near"))
-    revealing = stored(revealing_terms(near, docs, disclosure, least_contexts), "revealing-terms")
-    terms = stored(near.join(revealing, ["entity", "term"]).groupBy("row_id", "start", "stop").agg(
-        F.max("disclosure").alias("disclosure")).groupBy("row_id").agg(F.sort_array(F.collect_list(
-            F.struct("start", F.lit(4).alias("kind"), "stop", "disclosure"))).alias("terms")), "term-spans")
-    none = F.array().cast(terms.schema["terms"].dataType)
-    return found.join(terms, "row_id", "left").select("doc_id", "base", F.coalesce("terms", none).alias("terms"))
+    return _spans(docs, disclosure, least_texts).drop("key")
 
 
 def span_digest(spans: DataFrame) -> DataFrame:
@@ -197,16 +261,18 @@ def masked(text: str | None, base: list[dict], terms: list[dict]) -> str | None:
     return "".join(out) + text[at:]
 
 
-def sanitize(docs: DataFrame) -> DataFrame:
-    """``docs`` with personal data masked in ``text``; ``doc_id`` has to be unique, other columns stay as they are."""
-    columns = docs.columns
-    spans = private_spans(docs).where("size(base) > 0").select(
-        F.col("doc_id").alias("_id"), F.col("base").alias("_base"), F.col("terms").alias("_terms"))
+def _mask(batches):
+    for batch in batches:
+        rows = zip(*(batch[c].to_pylist() for c in ("text", "base", "terms")))
+        texts = pa.array([masked(t, b or [], x or []) for t, b, x in rows], pa.string())
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], texts, batch["rest"]], ["doc_id", "text", "rest"])
 
-    def run(batches):
-        for batch in batches:
-            rows = zip(*(batch[c].to_pylist() for c in ("text", "_base", "_terms")))
-            texts = pa.array([masked(t, b or [], x or []) for t, b, x in rows], pa.string())
-            yield pa.RecordBatch.from_arrays(
-                [texts if c == "text" else batch[c] for c in columns], columns)
-    return docs.join(spans, docs.doc_id == spans["_id"], "left").drop("_id").mapInArrow(run, docs.schema)
+
+def sanitize(docs: DataFrame, disclosure: float = DISCLOSURE, least_texts: int = LEAST_TEXTS) -> DataFrame:
+    """``docs`` with personal data masked in ``text``; other columns stay as they are, whatever their names."""
+    spans = _spans(docs, disclosure, least_texts).where("size(base) + size(terms) > 0").dropDuplicates(["doc_id", "key"])
+    spans = spans.withColumnsRenamed({"doc_id": "other_id", "key": "other_key"})
+    rows = packed(docs, ["doc_id", "text"])
+    same = F.col("doc_id").eqNullSafe(F.col("other_id")) & (F.col("key") == F.col("other_key"))
+    clean = _keyed(rows).join(spans, same, "left").select(*rows.columns, "base", "terms").mapInArrow(_mask, rows.schema)
+    return unpacked(clean, docs.columns, ["doc_id", "text"])

@@ -1,6 +1,7 @@
 """All addresses, numbers and names here are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
 
@@ -56,3 +57,25 @@ def test_revealing_terms_and_digest(spark):
     assert "Zorblax" not in clean[100] and "[EMAIL]" in clean[100] and clean[402] == "card [CARD], [IP]."
     assert clean[0] == rows[0][1] and clean[400] is None
     assert span_digest(private_spans(docs.limit(0))).count() == 0
+
+
+def test_terms_are_marked_in_whole_documents_and_elsewhere(spark):
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choice("bcdfg") + rng.choice("aeiou") for _ in range(5))
+    filler = lambda n: " ".join(word() for _ in range(n))
+    rows = [(i, f"Quillon {filler(60)} mail quill@sea.example.org {filler(20)}", "a") for i in range(6)]
+    rows += [(6, f"{filler(30)} and Quillon again, QUILLON", "b"), (None, "Quillon", "c"), (None, "Quillon", "d")]
+    rows += [(100 + i, f"mail {filler(50)} and", "e") for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key string")
+    spans = private_spans(docs).collect()
+    marked = {}
+    for r in spans:
+        marked.setdefault(r.doc_id, []).append([x.start for x in r.terms])
+    for i, text, _ in rows:
+        assert [m.start() for m in re.finditer("quillon", text, re.I)] in marked[i]
+    share = {x.disclosure for r in spans for x in r.terms}
+    n, own, seen = len(rows) + 1, 6, 9
+    assert len(share) == 1 and abs(share.pop() - math.log(6 * n / (own * seen)) / math.log(n / own)) < 1e-12
+    clean = sanitize(docs).collect()
+    assert len(clean) == len(rows) and not any("quillon" in r.text.lower() for r in clean)
+    assert sorted(r.key for r in clean) == sorted(r[2] for r in rows)
