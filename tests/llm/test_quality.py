@@ -48,6 +48,38 @@ def test_odd_tables(spark):
 
 
 def test_features_are_distinct_and_per_text():
-    numbers, bounds = quality.text_features(pa.array(["a b a", None, "A, b"]))
+    numbers, bounds, words = quality.text_features(pa.array(["a b a", None, "A, b"]))
     first, none, last = (set(numbers[a:b]) for a, b in zip(bounds[:-1], bounds[1:]))
     assert len(none) == 1 and len(first & last) >= 4 and len(last - first) == 1
+    assert words.tolist() == [3, 0, 2]
+
+
+def test_length_does_not_condemn_and_empty_texts_are_dropped(spark):
+    rows = sample(900, 3)
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    grader = quality.train(docs, spark.createDataFrame([(r[0], r[2], r[3]) for r in rows], "doc_id long, quality int, toxic int"))
+    clean = [r[1] for r in sample(2000, 4) if r[2] and not r[3]]
+    long = [(i, " ".join(clean[i * 30:i * 30 + 30])) for i in range(len(clean) // 30)]
+    texts = long + [(1000 + i, t) for i, t in enumerate(clean[:300])] + [(-1, ""), (-2, None), (-3, "a"), (-4, long[0][1] + " zonk grumf blarg")]
+    kept = {r.doc_id for r in quality.keep_top_grade(spark.createDataFrame(texts, "doc_id long, text string"), grader).collect()}
+    assert sum(0 <= x < 1000 for x in kept) >= 0.95 * len(long) and sum(x >= 1000 for x in kept) >= 0.95 * 300
+    assert not any(x < 0 for x in kept)
+
+
+def test_fit_reaches_the_greatest_likelihood():
+    """Two features, two grades: compared with a search over all weights and thresholds."""
+    rng = np.random.default_rng(1)
+    grades = np.repeat([0, 1], 200)
+    has = rng.random((400, 2)) < np.where(grades[:, None] == 1, [0.7, 0.2], [0.3, 0.6])
+    numbers = np.concatenate([np.flatnonzero(x) for x in has]).astype(np.int32)
+    bounds = np.concatenate(([0], np.cumsum(has.sum(axis=1))))
+    words = np.full(400, 32)
+    grader = quality.fit_grader(numbers, bounds, words, grades, 2)
+
+    def likelihood(score):
+        return np.log(np.where(grades == 1, 1 / (1 + np.exp(-score)), 1 / (1 + np.exp(score)))).mean()
+
+    found = likelihood(grader.scores(numbers, bounds, words) - grader.thresholds[0])
+    grid = np.linspace(-3, 3, 61)
+    best = max(likelihood(has @ [a, b] + c) for a in grid[30:] for b in grid[:31] for c in grid)
+    assert grader.weights[0] > 0 > grader.weights[1] and found > best - 1e-3
