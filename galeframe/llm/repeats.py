@@ -32,6 +32,7 @@ LEAST_WORDS = 50
 RUN_WORDS, WINDOW = 10, 40
 RIGHT, LEFT = LEAST_WORDS, WINDOW
 NEIGHBOURS = 4
+ENDS_PER_TASK = 50_000
 RUNS = LEFT + 1
 
 
@@ -199,13 +200,16 @@ def _join(batches):
         yield pa.RecordBatch.from_arrays([batch["key"], pa.array(out, kind)], ["key", "passages"])
 
 
-def repeated_passages(docs: DataFrame) -> DataFrame:
+def repeated_passages(docs: DataFrame, ends_per_task: int = ENDS_PER_TASK) -> DataFrame:
     """Passages of 50 words or more that each row of ``docs`` (doc_id, text) shares with another document.
 
     Returns doc_id, repeated_words and passages, an array of (start, stop) in
     words.  Case, punctuation and white space do not count.  Rows with one doc_id
     are one document; those without an id are told apart by their text.  Null and
     empty texts have no passages.  Other columns are not read.
+
+    Suffixes at the ends of sorted ranges are sorted and compared again among
+    themselves, in fewer ranges each time, until one task holds the last of them.
     """
     source = docs.select("doc_id", F.coalesce("doc_id", F.xxhash64("text")).alias("key"), "text")
     anchors = stored(source.select("key", "text").mapInArrow(_anchors, "key long, anchor long, at int"), "anchors")
@@ -217,9 +221,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         .mapInArrow(_contexts, "key long, at int, runs long, right binary, left binary"), "suffixes")
     order = ["right", "left", "key", "at"]
     found = stored(contexts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compare, MATCHES), "neighbours")
-    ends = found.where("start IS NULL AND open IS NULL").select(*contexts.columns).distinct()
-    across = stored(ends.repartition(1).sortWithinPartitions(*order).mapInArrow(_compare, MATCHES), "range-ends")
-    found = found.unionByName(across)
+    level, tasks = found, 0
+    while tasks != 1:
+        ends = level.where("start IS NULL AND open IS NULL").select(*contexts.columns).distinct()
+        tasks = ends.count() // ends_per_task + 1
+        dealt = ends.repartition(1) if tasks == 1 else ends.repartitionByRange(tasks, *order)
+        level = stored(dealt.sortWithinPartitions(*order).mapInArrow(_compare, MATCHES), "range-ends")
+        found = found.unionByName(level)
     crowded = found.where("open IS NOT NULL").select("open", *contexts.columns)
     runs = stored(crowded.mapInArrow(_run_keys, "run long, low long, high long").groupBy("run").agg(
         F.min("low").alias("low"), F.max("high").alias("high")).where("low < high").select("run"), "shared-runs")

@@ -28,7 +28,7 @@ def test_passages_equal_a_full_search(spark):
         docs.append((i, sum(parts, [])))
     docs += [(200, docs[1][1]), (201, docs[1][1]), (202, word(60) * 2), (203, ["x"] * 300), (204, word(49))]
     rows = [(i, ", ".join(w).upper(), 1) for i, w in docs] + [(300, None, 1), (301, "", 1), (202, " ".join(docs[-3][1]), 1)]
-    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string, key int")).collect()
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string, key int"), ends_per_task=40).collect()
     assert len(found) == len(rows)
     got = {r.doc_id: {n for p in r.passages for n in range(p.start, p.stop)} for r in found}
     assert got == brute_force(docs) | {300: set(), 301: set()}
