@@ -8,7 +8,8 @@ every source is less than one block away from its target.
 
 Weights are whole numbers of slots in a period, so long that rounding moves no block
 by a noticeable part of a slot.  The schedule is worked out for the blocks there are,
-and a block finds its slot by its source and number.  When a source is used up the
+in one task that holds one block per source at a time and writes the slots as it goes;
+a block finds its slot by its source and number.  When a source is used up the
 others go on in their proportions; every document is placed exactly once.
 """
 
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -28,6 +30,7 @@ PERIOD = 1000
 FINE_PERIOD = 1 << 40
 TEMPER = 0.5
 BUCKET_ROWS = 2_000
+SCHEDULE_ROWS = 50_000
 
 
 def whole_slots(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
@@ -66,6 +69,19 @@ def pfair_schedule(slots: dict[str, int]) -> list[str]:
     return [name for name, _, _ in block_slots(slots, slots)]
 
 
+def _schedule(slots: dict[str, int], blocks: dict[str, int]):
+    def run(batches):
+        for batch in batches:
+            for _ in range(batch.num_rows):
+                placed = block_slots(slots, blocks)
+                while rows := list(islice(placed, SCHEDULE_ROWS)):
+                    names, numbers, at = zip(*rows)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(names, pa.string()), pa.array(numbers, pa.int64()), pa.array(at, pa.int64())],
+                        ["_source", "_block", "slot"])
+    return run
+
+
 def tempered_weights(docs: DataFrame, temper: float = TEMPER) -> dict[str, float]:
     """Weights that follow each source's length to the power ``temper``, so small sources gain.
 
@@ -107,11 +123,8 @@ def mix(docs: DataFrame, weights: dict[str, float], block_chars: int = BLOCK_CHA
     place = F.col("_before") + F.col("_inside")
 
     blocks = {r._source: r.chars // block_chars + 1 for r in lengths.collect()}
-    names, numbers, at = zip(*block_slots(whole_slots(weights, FINE_PERIOD), blocks), strict=True) if (
-        blocks.keys() & weights.keys()) else ((), (), ())
-    schedule = stored(spark.createDataFrame(pa.table({
-        "_source": pa.array(names, pa.string()), "_block": pa.array(numbers, pa.int64()), "slot": pa.array(at, pa.int64())})),
-        "schedule")
+    schedule = stored(spark.range(1, numPartitions=1).mapInArrow(
+        _schedule(whole_slots(weights, FINE_PERIOD), blocks), "_source string, _block long, slot long"), "schedule")
     mixed = (
         placed.withColumn("place", place).withColumn("_block", F.expr(f"place div {block_chars}"))
         .join(schedule, ["_source", "_block"], "left")
