@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from galeframe.operators.blocks import with_row_numbers
 from galeframe.sources.observations import MEASURES, hourly_grid
 
 
@@ -19,3 +20,10 @@ def test_hours_of_the_grid_are_not_broadcast(spark):
     rows, plan = _rows_and_plan(hourly_grid(raw).filter("wind_speed IS NOT NULL"))
     assert len(rows) == 40
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_numbered_rows_are_not_broadcast(spark):
+    hours = spark.range(2000).select(F.lit(1).alias("station_id"), F.timestamp_seconds(F.col("id") * 3600).alias("ts"))
+    rows, plan = _rows_and_plan(with_row_numbers(hours))
+    assert sorted((r.ts.timestamp() // 3600 + 1 - r._pos, r._n) for r in rows) == [(0, 2000)] * 2000
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
