@@ -1,8 +1,11 @@
 """Joins whose rows grow with the observations are merged: a broadcast would hold all of them on the driver."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from galeframe.operators.blocks import with_row_numbers
+from galeframe.plans.models import _summary_table
 from galeframe.sources.observations import MEASURES, hourly_grid
 
 
@@ -27,3 +30,9 @@ def test_numbered_rows_are_not_broadcast(spark):
     rows, plan = _rows_and_plan(with_row_numbers(hours))
     assert sorted((r.ts.timestamp() // 3600 + 1 - r._pos, r._n) for r in rows) == [(0, 2000)] * 2000
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_training_windows_are_not_broadcast(spark, data_root):
+    rows, plan = _rows_and_plan(_summary_table(spark, data_root).select("station_id", "origin", "split", "target"))
+    assert rows
+    assert not re.search(r"BroadcastHashJoin \[station_id#\d+L, origin", plan)
