@@ -16,9 +16,9 @@ RESERVE_PERCENTILES = [0.025, 0.975]
 
 
 def _observed_wind(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(station_id, valid_at, observed) for every hour with a valid observed wind speed."""
+    """(station_id, valid_at, observed) for every hour with a valid observed wind speed; joins merge it with the forecasts."""
     return grid(spark, data_dir).filter(F.col("wind_speed").isNotNull()).select(
-        "station_id", F.col("ts").alias("valid_at"), F.col("wind_speed").alias("observed"))
+        "station_id", F.col("ts").alias("valid_at"), F.col("wind_speed").alias("observed")).hint("merge")
 
 
 def alert_verification(spark: SparkSession, data_dir: str) -> DataFrame:

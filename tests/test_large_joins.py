@@ -2,9 +2,11 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from galeframe.operators.blocks import with_row_numbers
+from galeframe.plans import ensemble, evaluation, runs, verification
 from galeframe.plans.models import _summary_table
 from galeframe.sources.observations import MEASURES, hourly_grid
 
@@ -36,3 +38,11 @@ def test_training_windows_are_not_broadcast(spark, data_root):
     rows, plan = _rows_and_plan(_summary_table(spark, data_root).select("station_id", "origin", "split", "target"))
     assert rows
     assert not re.search(r"BroadcastHashJoin \[station_id#\d+L, origin", plan)
+
+
+@pytest.mark.parametrize("job", [
+    evaluation.align_actuals, lambda *a: ensemble._scored(*a, "val"), runs.forecast_skill_by_site,
+    runs.issued_forecast_verification, verification.balancing_reserve_report, verification.alert_verification])
+def test_forecast_cells_are_merged_with_observed_hours(spark, data_root, job):
+    plan = job(spark, data_root)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"BroadcastHashJoin \[station_id#\d+L, (_valid|valid_at)", plan)
