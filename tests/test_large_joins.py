@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from galeframe.operators.blocks import with_row_numbers
-from galeframe.plans import ensemble, evaluation, runs, verification
+from galeframe.plans import ensemble, evaluation, features, runs, verification
 from galeframe.plans.models import _summary_table
-from galeframe.sources.observations import MEASURES, hourly_grid
+from galeframe.sources.observations import GRID_COLUMNS, MEASURES, hourly_grid, hourly_values
 
 
 def _rows_and_plan(df):
@@ -46,3 +46,23 @@ def test_training_windows_are_not_broadcast(spark, data_root):
 def test_forecast_cells_are_merged_with_observed_hours(spark, data_root, job):
     plan = job(spark, data_root)._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"BroadcastHashJoin \[station_id#\d+L, (_valid|valid_at)", plan)
+
+
+def test_hourly_values_are_those_of_the_grid(spark):
+    # Made up for the test: corrected and repeated deliveries, gaps, an hour off the grid, missing stations and times.
+    n = F.col("id")
+    raw = spark.range(3000).select(
+        F.when(n % 97 > 0, n % 3).alias("station_id"), F.lit("a").alias("site"),
+        F.when(n % 89 > 0, F.timestamp_seconds(n * 37 % 1900 * 3600 + F.when(n % 83 == 0, 1800).otherwise(0))).alias("ts"),
+        *[F.when(n % 7 > 0, 880.0 + n % 30 if m == "pressure" else (n % 90).cast("double")).alias(m) for m in MEASURES],
+        F.lit("feed").alias("source"), F.when(n % 5 > 0, F.timestamp_seconds(n % 11)).alias("received_at"))
+    columns = [c for c in GRID_COLUMNS if c not in ("site", "observed")]
+    grid, values = hourly_grid(raw).select(columns), hourly_values(raw).select(columns)
+    assert grid.count() == values.count() > 3000
+    assert grid.exceptAll(values).isEmpty()
+
+
+def test_core_features_shuffle_the_feed_by_block_only(spark, data_root):
+    plan = features.core_features(spark, data_root)._jdf.queryExecution().executedPlan().toString()
+    wide = re.findall(r"Exchange hashpartitioning\((station_id#\d+L, ts|ts)#\d+, \d+\), ENSURE_REQUIREMENTS", plan)
+    assert "SortMergeJoin [ts" not in plan and "station_id" not in "".join(wide)
