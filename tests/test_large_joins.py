@@ -1,5 +1,6 @@
 """Joins whose rows grow with the observations are merged: a broadcast would hold all of them on the driver."""
 
+import os
 import re
 
 import pytest
@@ -35,7 +36,7 @@ def test_numbered_rows_are_not_broadcast(spark):
 
 
 def test_training_windows_are_not_broadcast(spark, data_root):
-    rows, plan = _rows_and_plan(_summary_table(spark, data_root).select("station_id", "origin", "split", "target"))
+    rows, plan = _rows_and_plan(_summary_table(spark, os.path.join(data_root, "sf0.001")).select("station_id", "origin", "split", "target"))
     assert rows
     assert not re.search(r"BroadcastHashJoin \[station_id#\d+L, origin", plan)
 
@@ -44,7 +45,7 @@ def test_training_windows_are_not_broadcast(spark, data_root):
     evaluation.align_actuals, lambda *a: ensemble._scored(*a, "val"), runs.forecast_skill_by_site,
     runs.issued_forecast_verification, verification.balancing_reserve_report, verification.alert_verification])
 def test_forecast_cells_are_merged_with_observed_hours(spark, data_root, job):
-    plan = job(spark, data_root)._jdf.queryExecution().executedPlan().toString()
+    plan = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"BroadcastHashJoin \[station_id#\d+L, (_valid|valid_at)", plan)
 
 
@@ -63,6 +64,6 @@ def test_hourly_values_are_those_of_the_grid(spark):
 
 
 def test_core_features_shuffle_the_feed_by_block_only(spark, data_root):
-    plan = features.core_features(spark, data_root)._jdf.queryExecution().executedPlan().toString()
+    plan = features.core_features(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     wide = re.findall(r"Exchange hashpartitioning\((station_id#\d+L, ts|ts)#\d+, \d+\), ENSURE_REQUIREMENTS", plan)
     assert "SortMergeJoin [ts" not in plan and "station_id" not in "".join(wide)
