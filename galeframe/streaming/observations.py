@@ -24,7 +24,7 @@ from galeframe.sources.observations import (
     validated,
 )
 from galeframe.sources.store import upsert_partitions
-from galeframe.sources.tables import SCHEMAS
+from galeframe.sources.tables import landed_rows
 
 LATEST = "latest_deliveries"
 QUARANTINE = "quarantine"
@@ -44,18 +44,19 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir:
 
 
 def start_ingest(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_location: str | None = None,
-                 available_now: bool = True, processing_time: str | None = None, max_files_per_trigger: int = 1):
+                 available_now: bool = True, processing_time: str | None = None, max_files_per_trigger: int | None = None):
     """Start the ingest stream; returns the StreamingQuery.
 
     ``available_now`` processes everything landed so far and stops (the
     scheduled mode); ``processing_time`` keeps running on that interval.
+    A batch takes all files that have landed, or ``max_files_per_trigger`` of them: it rewrites every
+    day it touches, so many small batches rewrite the same days again and again.
     Progress lives in ``checkpoint_location`` (default: inside the shared
     checkpoint folder), so a restart resumes after the last committed batch.
     """
     ensure_utc(spark)
     checkpoint_location = checkpoint_location or f"{checkpoint_dir(spark)}/stream-observations"
-    source = (spark.readStream.schema(SCHEMAS["weather_obs"]).option("maxFilesPerTrigger", max_files_per_trigger).option("recursiveFileLookup", "true")
-              .parquet(landing_dir))
+    source = landed_rows(spark, "weather_obs", landing_dir, max_files_per_trigger)
     writer = source.writeStream.foreachBatch(lambda df, bid: merge_batch(spark, df, bid, state_dir)).option(
         "checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)

@@ -12,7 +12,7 @@ from galeframe.plans.common import issued_rows
 from galeframe.plans.forecasting import persistence_forecasts
 from galeframe.sources.observations import MEASURES, hourly_grid
 from galeframe.sources.tables import SCHEMAS, read_table
-from galeframe.streaming import alerts, forecasts
+from galeframe.streaming import alerts, forecasts, observations
 
 T0 = datetime(2024, 3, 1, tzinfo=timezone.utc)
 
@@ -79,3 +79,16 @@ def test_state_of_old_runs_is_dropped(spark, tmp_path):
         query.awaitTermination()
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
     assert alerts.graded_runs(spark, f"{tmp_path}/out").count() == 4
+
+
+def test_files_that_landed_together_are_one_batch(spark, tmp_path):
+    # Made up for the test: a station with a delivery for each of 40 hours, in eight files.
+    hours = spark.range(40).select(F.lit(1).alias("station_id"), F.lit("S").alias("site"), F.timestamp_seconds(F.col("id") * 3600).alias("ts"),
+                                   *[F.lit(880.0 if m == "pressure" else 5.0).alias(m) for m in MEASURES], F.lit("feed").alias("source"),
+                                   F.timestamp_seconds(F.col("id") * 3600).alias("received_at"))
+    hours.repartition(8).write.parquet(f"{tmp_path}/in/first")
+    for k, start in enumerate((observations.start_ingest,)):
+        query = start(spark, f"{tmp_path}/in", f"{tmp_path}/out-{k}", f"{tmp_path}/ck-{k}")
+        query.awaitTermination()
+        assert [p["numInputRows"] > 0 for p in query.recentProgress].count(True) == 1
+    assert observations.cleaned_grid(spark, f"{tmp_path}/out-0").count() == 40
