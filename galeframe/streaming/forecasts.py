@@ -21,7 +21,7 @@ from galeframe.functions.scalar import KMH_PER_MS, wind_category
 from galeframe.plans.forecasting import HORIZON, LOOKBACK
 from galeframe.session import checkpoint_dir, ensure_utc
 from galeframe.sources.observations import validated
-from galeframe.sources.tables import SCHEMAS
+from galeframe.sources.tables import landed_rows
 
 ISSUED = "issued_forecasts"
 # Wind is filled between known hours no further apart than this.
@@ -30,25 +30,28 @@ STATE = "first BIGINT, hours ARRAY<BIGINT>, winds ARRAY<DOUBLE>, received ARRAY<
 ISSUE = "station_id BIGINT, origin_hour BIGINT, hour_ahead INT, wind_speed_ms DOUBLE, issued_batch BIGINT"
 
 
-def _latest(rows: pd.DataFrame) -> pd.DataFrame:
-    return rows.sort_values(["hour", "received"], kind="stable").drop_duplicates("hour", keep="last")
+def _latest(hours: np.ndarray, winds: np.ndarray, received: np.ndarray) -> list[np.ndarray]:
+    """The row delivered last for each hour, in time order."""
+    order = np.lexsort((received, hours))
+    last = np.append(np.diff(hours[order]) > 0, True)
+    return [c[order][last] for c in (hours, winds, received)]
 
 
 def _issue(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Merge a station's new hours into its state and repeat its last day as the forecast."""
     first, hours, winds, received, issues = state.get if state.exists else (None, [], [], [], 0)
-    known = pd.DataFrame({"hour": np.array(hours, np.int64), "wind": np.array(winds, float), "received": np.array(received, np.int64)})
+    known = [np.array(hours, np.int64), np.array(winds, float), np.array(received, np.int64)]
     for batch in batches:
-        known = _latest(pd.concat([known, batch[["hour", "wind", "received"]]], ignore_index=True))
-        earliest = int(batch["hour"].min())
+        new = [batch[c].to_numpy() for c in ("hour", "wind", "received")]
+        earliest = int(new[0].min())
         first = earliest if first is None else min(first, earliest)
-        known = known[known["hour"] > known["hour"].max() - KEPT_HOURS]
-    last = int(known["hour"].max())
-    winds = [None if np.isnan(w) else float(w) for w in known["wind"]]
-    state.update((first, known["hour"].tolist(), winds, known["received"].tolist(), issues + 1))
-    measured = known[known["wind"].notna()]
-    if last - first + 1 >= LOOKBACK and len(measured):
-        day = np.interp(np.arange(last - HORIZON + 1, last + 1), measured["hour"], measured["wind"])
+        known = _latest(*(np.concatenate(c) for c in zip(known, new)))
+        known = [c[known[0] > known[0][-1] - KEPT_HOURS] for c in known]
+    hours, winds, received = known
+    last, measured = int(hours[-1]), ~np.isnan(winds)
+    state.update((first, hours.tolist(), [None if np.isnan(w) else w for w in winds.tolist()], received.tolist(), issues + 1))
+    if last - first + 1 >= LOOKBACK and measured.any():
+        day = np.interp(np.arange(last - HORIZON + 1, last + 1), hours[measured], winds[measured])
         yield pd.DataFrame({"station_id": key[0], "origin_hour": last, "hour_ahead": np.arange(1, HORIZON + 1, dtype=np.int32),
                             "wind_speed_ms": day, "issued_batch": issues + 1})
 
@@ -74,12 +77,11 @@ def newest_issue(df: DataFrame) -> DataFrame:
 
 
 def start_forecasts(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_location: str | None = None,
-                    available_now: bool = True, processing_time: str | None = None, max_files_per_trigger: int = 1):
+                    available_now: bool = True, processing_time: str | None = None, max_files_per_trigger: int | None = None):
     """Start the forecast stream over files landing in ``landing_dir``; returns the StreamingQuery."""
     ensure_utc(spark)
     checkpoint_location = checkpoint_location or f"{checkpoint_dir(spark)}/stream-forecasts"
-    source = (spark.readStream.schema(SCHEMAS["weather_obs"]).option("maxFilesPerTrigger", max_files_per_trigger)
-              .option("recursiveFileLookup", "true").parquet(landing_dir))
+    source = landed_rows(spark, "weather_obs", landing_dir, max_files_per_trigger)
     writer = forecasts_of(source).writeStream.format("parquet").option("path", f"{state_dir}/{ISSUED}").option(
         "checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)

@@ -87,7 +87,7 @@ def test_files_that_landed_together_are_one_batch(spark, tmp_path):
                                    *[F.lit(880.0 if m == "pressure" else 5.0).alias(m) for m in MEASURES], F.lit("feed").alias("source"),
                                    F.timestamp_seconds(F.col("id") * 3600).alias("received_at"))
     hours.repartition(8).write.parquet(f"{tmp_path}/in/first")
-    for k, start in enumerate((observations.start_ingest,)):
+    for k, start in enumerate((observations.start_ingest, forecasts.start_forecasts)):
         query = start(spark, f"{tmp_path}/in", f"{tmp_path}/out-{k}", f"{tmp_path}/ck-{k}")
         query.awaitTermination()
         assert [p["numInputRows"] > 0 for p in query.recentProgress].count(True) == 1
