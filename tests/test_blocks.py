@@ -14,7 +14,7 @@ from galeframe.operators import blocks as B
 from galeframe.operators import datasets as DS
 from galeframe.operators import features as FT
 from galeframe.plans import datasets, features, observations
-from galeframe.plans.common import series
+from galeframe.plans.common import blocked_series, series
 from tests.oracle import assert_same
 
 SMALL_BLOCK = 100
@@ -93,3 +93,14 @@ def test_positions_count_rows_across_blocks(spark, monkeypatch):
     got = {(r["station_id"], r["_pos"], r["_n"]) for r in DS.with_positions(df).collect()}
     want = {(1, i + 1, 23) for i in range(23)} | {(2, i + 1, 4) for i in range(4)}
     assert got == want
+
+
+def test_blocks_with_halo_hold_the_interpolated_series(spark, data_root, small_blocks):
+    data_dir = os.path.join(data_root, "odd")
+    plain, blocked = series(spark, data_dir), blocked_series(spark, data_dir).cache()
+    halo = blocked.filter(~F.col(B.OWN)).select(plain.columns).collect()
+    want = plain.collect()
+    _assert_close_rows(want, B.own_rows(blocked).select(plain.columns).collect(), 2)
+    assert halo
+    copied = _by_key(halo, 2)
+    _assert_close_rows(halo, [r for r in want if (r.station_id, r.ts) in copied], 2)
