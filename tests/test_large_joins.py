@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from galeframe.operators.blocks import with_row_numbers
-from galeframe.plans import ensemble, evaluation, features, runs, verification
+from galeframe.plans import datasets, ensemble, evaluation, features, runs, verification
 from galeframe.plans.models import _summary_table
 from galeframe.sources.observations import GRID_COLUMNS, MEASURES, hourly_grid, hourly_values
 
@@ -67,3 +67,13 @@ def test_core_features_shuffle_the_feed_by_block_only(spark, data_root):
     plan = features.core_features(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     wide = re.findall(r"Exchange hashpartitioning\((station_id#\d+L, ts|ts)#\d+, \d+\), ENSURE_REQUIREMENTS", plan)
     assert "SortMergeJoin [ts" not in plan and "station_id" not in "".join(wide)
+
+
+@pytest.mark.parametrize("job", [
+    features.core_features, features.rolling_stat_features, lambda *a: datasets._core(*a).agg(F.avg("wind_std_24h"))])
+def test_features_shuffle_the_feed_once(spark, data_root, job):
+    df = job(spark, os.path.join(data_root, "sf0.001"))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    feed = [line for line in plan.splitlines() if "REPARTITION_BY_COL" in line and "ReusedExchange" not in line]
+    assert len(feed) == 1
