@@ -70,7 +70,8 @@ def test_core_features_shuffle_the_feed_by_block_only(spark, data_root):
 
 
 @pytest.mark.parametrize("job", [
-    features.core_features, features.rolling_stat_features, lambda *a: datasets._core(*a).agg(F.avg("wind_std_24h"))])
+    features.core_features, features.rolling_stat_features, datasets.inference_window,
+    lambda *a: datasets._core(*a).agg(F.avg("wind_std_24h"))])
 def test_features_shuffle_the_feed_once(spark, data_root, job):
     df = job(spark, os.path.join(data_root, "sf0.001"))
     df.collect()
